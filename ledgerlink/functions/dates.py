@@ -1,21 +1,30 @@
 """Date text normalisation with built-in Spark functions.
 
 Date fields are compared as ``yyyy-MM-dd`` text.  A side declares its format
-as a ``strptime`` pattern; it is translated here into a regular expression
-whose groups give year, month and day, so parsing stays JVM-side and an
-impossible date (such as 2001-02-30) simply fails to parse.
+as a ``strptime`` pattern; it is translated into an anchored regular
+expression whose groups give year, month and day.  Parsing runs in three
+projections so every regular expression is evaluated once per value:
+
+1. each candidate format rewrites a matching value to ``year-month-day``
+   with one ``regexp_replace`` (a value that does not match comes back
+   unchanged);
+2. ``try_to_date`` turns the first rewritten candidate into a date, which
+   rejects impossible dates such as 2001-02-30;
+3. the date is formatted, or the unparsed rule applies.
+
+Keeping the steps in separate projections matters: Catalyst does not inline
+a non-trivial expression that a later projection uses twice, whereas one
+nested expression would re-run each regular expression in every branch.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# English month abbreviations, in calendar order.
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 _TIME = r"(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?"
 
 _DIRECTIVES = {
@@ -23,9 +32,14 @@ _DIRECTIVES = {
     "%m": ("m", r"(\d{1,2})"),
     "%d": ("d", r"(\d{1,2})"),
     "%b": ("b", r"([a-z]{3})"),
-    "%B": ("b", r"([a-z]+)"),
 }
 
+# The fallback every side gets after its own format: four-digit year, month
+# and day of one or two digits, '/' or '-' between, optional time of day.
+FALLBACK = (r"^(\d{4})[/-](\d{1,2})[/-](\d{1,2})" + _TIME + "$", "$1-$2-$3", "yyyy-M-d")
+# Side formats that the fallback already covers.
+_COVERED = ("%Y/%m/%d", "%Y-%m-%d")
+
 
 class DateFormatError(ValueError):
     """A strptime pattern with a directive this module does not support."""
@@ -48,62 +62,81 @@ def _compile(fmt: str, allow_time: bool, case_sensitive: bool) -> tuple[str, lis
         else:
             pattern += re.escape(fmt[i])
             i += 1
-    if set(roles) != {"y", "m", "d"} and set(roles) != {"y", "b", "d"}:
+    if sorted(roles) not in (["d", "m", "y"], ["b", "d", "y"]):
         raise DateFormatError(f"date pattern {fmt!r} needs a year, a month and a day")
     return "^" + pattern + (_TIME if allow_time else "") + "$", roles
 
 
-def _month_number(name: Column) -> Column:
-    lowered = F.lower(F.substring(name, 1, 3))
-    expr = F.lit(None).cast("int")
-    for i, m in reversed(list(enumerate(MONTHS, start=1))):
-        expr = F.when(lowered == m, F.lit(i)).otherwise(expr)
-    return expr
-
-
-def parse_with(c: Column, fmt: str, allow_time: bool = False, case_sensitive: bool = False) -> Column:
-    """Parse text with a strptime pattern into a date; null when it does not match or is impossible."""
+def candidate(fmt: str, allow_time: bool = False, case_sensitive: bool = False) -> tuple[str, str, str]:
+    """(regex, replacement giving year-month-day, Spark date pattern of the result) for a strptime pattern."""
     rx, roles = _compile(fmt, allow_time, case_sensitive)
-    parts = {role: F.regexp_extract(c, rx, k + 1) for k, role in enumerate(roles)}
-    month = _month_number(parts["b"]) if "b" in parts else parts["m"].cast("int")
-    text = F.concat_ws("-", F.lpad(parts["y"], 4, "0"), F.lpad(month.cast("string"), 2, "0"),
-                       F.lpad(parts["d"], 2, "0"))
-    return F.when(c.rlike(rx), F.try_to_date(text, "yyyy-MM-dd"))
+    group = {role: k + 1 for k, role in enumerate(roles)}
+    month = group.get("m", group.get("b"))
+    return rx, f"${group['y']}-${month}-${group['d']}", ("yyyy-MMM-d" if "b" in group else "yyyy-M-d")
 
 
-# The fallback every side gets after its own format: year, month, day joined
-# by '/' or '-', with an optional trailing time of day.
-FALLBACK_FORMATS = ("%Y/%m/%d", "%Y-%m-%d")
+def side_candidates(fmt: str, case_sensitive: bool = False) -> list[tuple[str, str, str]]:
+    """The side's own format (unless the fallback covers it), then the fallback."""
+    return [FALLBACK] if fmt in _COVERED else [candidate(fmt, False, case_sensitive), FALLBACK]
 
 
-def parse_candidates(c: Column, formats: tuple[str, ...], allow_time: bool = True) -> Column:
-    """First candidate format that gives a valid date, else null."""
-    return F.coalesce(*[parse_with(c, f, allow_time=allow_time) for f in formats])
+# Candidate formats when a side declares none, in the order they are tried:
+# year-month-day with '/' or '-' and an optional time, then day-month-year
+# with a three-letter English month.
+LENIENT = [FALLBACK, candidate("%d-%b-%Y")]
 
 
-def parses(c: Column, fmt: str, case_sensitive: bool = False) -> Column:
-    """True when the side's format or the fallback gives a valid date."""
-    return F.coalesce(parse_with(c, fmt, allow_time=False, case_sensitive=case_sensitive),
-                      parse_candidates(c, FALLBACK_FORMATS)).isNotNull()
+def add_parsed_dates(df: DataFrame, columns: Mapping[str, list[tuple[str, str, str]]], prefix: str = "_date_") -> DataFrame:
+    """Add ``<prefix><column>``: the date from the first matching candidate, else null."""
+    cols = list(columns)
+    rewrites = [F.regexp_replace(F.col(f"`{c}`"), rx, rep).alias(f"_rw{i}_{c}")
+                for c in cols for i, (rx, rep, _) in enumerate(columns[c])]
+    out = df.select("*", *rewrites)
+    parsed = []
+    for c in cols:
+        tries = [F.when(F.col(f"_rw{i}_{c}") != F.col(f"`{c}`"), F.try_to_date(F.col(f"_rw{i}_{c}"), pat))
+                 for i, (_, _, pat) in enumerate(columns[c])]
+        parsed.append(F.coalesce(*tries).alias(f"{prefix}{c}"))
+    return out.select(*[F.col(f"`{n}`") for n in df.columns], *parsed)
 
 
-def normalize_date(c: Column, fmt: str, case_sensitive: bool = False) -> Column:
-    """Date text as ``yyyy-MM-dd``; blank stays blank; unparsed text keeps what precedes its first space.
+def normalize_date_columns(df: DataFrame, formats: Mapping[str, str], case_sensitive: bool = False) -> DataFrame:
+    """Replace each date column by ``yyyy-MM-dd`` text.
 
-    The side's own format is tried first, then the year-month-day fallback.
+    Blank stays blank; text that no candidate parses keeps only what precedes
+    its first space.
     """
-    parsed = F.coalesce(parse_with(c, fmt, allow_time=False, case_sensitive=case_sensitive),
-                        parse_candidates(c, FALLBACK_FORMATS))
-    return (F.when(c == "", F.lit(""))
-            .when(parsed.isNotNull(), F.date_format(parsed, "yyyy-MM-dd"))
-            .otherwise(F.substring_index(c, " ", 1)))
+    if not formats:
+        return df
+    parsed = add_parsed_dates(df, {c: side_candidates(f, case_sensitive) for c, f in formats.items()})
+    out = []
+    for n in df.columns:
+        c = F.col(f"`{n}`")
+        if n in formats:
+            p = F.col(f"_date_{n}")
+            out.append(F.when(c == "", F.lit("")).when(p.isNotNull(), F.date_format(p, "yyyy-MM-dd"))
+                       .otherwise(F.substring_index(c, " ", 1)).alias(n))
+        else:
+            out.append(c)
+    return parsed.select(*out)
+
 
+def unparsed_flags(df: DataFrame, formats: Mapping[str, str], case_sensitive: bool = False) -> DataFrame:
+    """Add ``_parsed_<column>``: true when the side's format or the fallback parses the value."""
+    parsed = add_parsed_dates(df, {c: side_candidates(f, case_sensitive) for c, f in formats.items()})
+    return parsed.select(*[F.col(f"`{n}`") for n in df.columns],
+                         *[F.col(f"_date_{c}").isNotNull().alias(f"_parsed_{c}") for c in formats])
 
-# Candidate formats when a side declares none, in the order they are tried,
-# each with whether a trailing time of day is accepted.
-LENIENT_FORMATS = (("%Y/%m/%d", True), ("%Y-%m-%d", True), ("%d-%b-%Y", False))
 
+def lenient_dates(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add a date column per ``{input: output}`` parsed without a declared format (null when nothing fits)."""
+    parsed = add_parsed_dates(df, {c: LENIENT for c in columns})
+    return parsed.select(*[F.col(f"`{n}`") for n in df.columns],
+                         *[F.col(f"_date_{c}").alias(o) for c, o in columns.items()])
 
-def parse_lenient(c: Column, formats: tuple[tuple[str, bool], ...] = LENIENT_FORMATS) -> Column:
-    """Parse date text without a declared format by trying candidate formats in order."""
-    return F.coalesce(*[parse_with(c, f, allow_time=t) for f, t in formats])
+
+def parse_with(c: Column, fmt: str, allow_time: bool = False, case_sensitive: bool = False) -> Column:
+    """Parse one value with a strptime pattern into a date (a single expression, for ad hoc use)."""
+    rx, rep, pat = candidate(fmt, allow_time, case_sensitive)
+    rewritten = F.regexp_replace(c, rx, rep)
+    return F.when(rewritten != c, F.try_to_date(rewritten, pat))

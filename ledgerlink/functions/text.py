@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unicode white space plus the separators U+001C..U+001F, which Python's
-# str.strip() also removes; Spark's trim() only removes spaces.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The characters stripped from both ends of a value: Unicode white space
+# (tab, line feed, vertical tab, form feed, carriage return, the separators
+# U+001C..U+001F, space, next line, no-break space, ogham space mark, the
+# spaces U+2000..U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space).
+WHITE_SPACE = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 
 def blank_if_null(c: Column) -> Column:
@@ -20,8 +25,8 @@ def blank_if_null(c: Column) -> Column:
 
 
 def strip_text(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_text(c: Column, case_sensitive: bool = False) -> Column:

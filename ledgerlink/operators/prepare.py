@@ -22,14 +22,16 @@ land in a single task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import copy
+from collections.abc import Callable
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlink.functions.dates import normalize_date
+from ledgerlink.functions.dates import normalize_date_columns
 from ledgerlink.functions.text import concat_fields, normalize_text, to_text
 from ledgerlink.spec import JobSpec, Lookup, PythonRule, SideField, SideSpec, SqlRule, resolve_side
 
@@ -132,10 +134,9 @@ def project_mapped(df: DataFrame, fields: list[SideField], keep: tuple[str, ...]
 
 
 def normalize_dates(df: DataFrame, fields: list[SideField], fmt: str, case_sensitive: bool = False) -> DataFrame:
-    for f in fields:
-        if f.type == "date" and not f.virtual and f.column in df.columns:
-            df = df.withColumn(f.column, normalize_date(q(f.column), fmt, case_sensitive))
-    return df
+    """Date fields as ``yyyy-MM-dd`` text, by the side's format and the fallback."""
+    formats = {f.column: fmt for f in fields if f.type == "date" and not f.virtual and f.column in df.columns}
+    return normalize_date_columns(df, formats, case_sensitive)
 
 
 def collapse_rows(df: DataFrame, order_col: str) -> DataFrame:
@@ -225,39 +226,86 @@ def self_lookup(df: DataFrame, lookup: Lookup, unique_key: bool = False) -> Data
     return blank.select(*[q(c) for c in cols]).unionByName(found.select(*[q(c) for c in cols]))
 
 
-@dataclass
 class PreparedSide:
-    """The stages of one side, all lazy.
+    """The stages of one side, computed on first use.
 
-    ``distinct`` holds the collapsed rows before recoding with ``_copies``;
+    ``distinct`` holds the collapsed rows before recoding, with ``_copies``;
     ``flagged`` holds the recoded rows with a non-blank ID and their ID group
-    size; ``remaining`` is the clean output.
+    size; ``remaining`` is the clean output.  ``distinct`` and ``remaining``
+    feed several later steps and are staged (checkpointed) once.
     """
 
-    name: str
-    order_col: str
-    main_id: str
-    columns: list[str]
-    fields: list[SideField]
-    normalized: DataFrame
-    mapped: DataFrame
-    distinct: DataFrame
-    recoded: DataFrame
-    missing: DataFrame
-    flagged: DataFrame
-    duplicates: DataFrame
-    kept: DataFrame
-    remaining: DataFrame
-    survivors: DataFrame | None
+    def __init__(self, name: str, order_col: str, main_id: str, columns: list[str], fields: list[SideField],
+                 normalized: DataFrame, mapped: DataFrame, recode: DataFrame | None,
+                 priority: tuple[str, str] | None, lookup: Lookup | None,
+                 stage: Callable[[DataFrame], DataFrame] | None = None):
+        self.name, self.order_col, self.main_id = name, order_col, main_id
+        self.columns, self.fields = columns, fields
+        self.normalized, self.mapped = normalized, mapped
+        self.recode, self.priority, self.lookup = recode, priority, lookup
+        self._stage = stage or (lambda df: df)
 
     @property
     def out_columns(self) -> list[str]:
         return [self.order_col, *self.columns]
 
+    def _out(self, df: DataFrame, *extra: str) -> DataFrame:
+        return df.select(*[q(c) for c in self.out_columns], *[F.col(e) for e in extra])
+
+    @cached_property
+    def distinct(self) -> DataFrame:
+        return self._stage(collapse_rows(self.mapped, self.order_col))
+
+    @cached_property
+    def recoded(self) -> DataFrame:
+        return recode_values(self.distinct.drop(COPIES), self.recode)
+
+    @cached_property
+    def missing(self) -> DataFrame:
+        return self.recoded.where(q(self.main_id) == "")
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return id_groups(self.recoded, self.main_id, self.priority)
+
+    @property
+    def _survives(self) -> Column:
+        return (F.col(ID_ROWS) > 1) & (F.col(PRIORITY_HITS) == 1) & F.col(PRIORITY_HIT)
+
+    @property
+    def _kept_cond(self) -> Column:
+        single = F.col(ID_ROWS) == 1
+        return single if self.priority is None else single | self._survives
+
+    @cached_property
+    def survivors(self) -> DataFrame | None:
+        return None if self.priority is None else self._out(self.flagged.where(self._survives))
+
+    @cached_property
+    def duplicates(self) -> DataFrame:
+        return self._out(self.flagged.where(~self._kept_cond), ID_ROWS)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return self._out(self.flagged.where(self._kept_cond))
+
+    @cached_property
+    def remaining(self) -> DataFrame:
+        rows = self.kept
+        if self.lookup is not None:
+            rows = self_lookup(rows, self.lookup, unique_key=(self.lookup.key == self.main_id))
+        return self._stage(rows)
+
+    def with_frames(self, **frames: DataFrame) -> PreparedSide:
+        """A copy whose named stages are replaced (for example by data read back from storage)."""
+        out = copy.copy(self)
+        out.__dict__.update(frames)
+        return out
+
 
 def prepare_side(raw: DataFrame, spec: JobSpec, which: str, recode: DataFrame | None = None,
-                 lookup: bool = True) -> PreparedSide:
-    """Raw rows of one side to clean rows plus the rows set aside."""
+                 lookup: bool = True, stage: Callable[[DataFrame], DataFrame] | None = None) -> PreparedSide:
+    """Raw rows of one side to clean rows plus the rows set aside (computed on first use)."""
     side: SideSpec = spec.side(which)
     cs = spec.case_sensitive
     order = side.order_col
@@ -271,28 +319,14 @@ def prepare_side(raw: DataFrame, spec: JobSpec, which: str, recode: DataFrame |
     mapped = project_mapped(shaped, fields, keep=(order,))
     columns = [c for c in mapped.columns if c != order]
     mapped = normalize_dates(mapped, fields, side.date_format, cs)
-    distinct = collapse_rows(mapped, order)
-    recoded = recode_values(distinct.drop(COPIES), recode)
-    missing = recoded.where(q(main_id) == "")
     priority = None
     if side.priority is not None and spec.norm(side.priority[0]) in columns:
         pf, pv = side.priority
         priority = (spec.norm(pf), pv if cs else str(pv).strip().lower())
-    flagged = id_groups(recoded, main_id, priority)
-    if priority is None:
-        kept_cond = F.col(ID_ROWS) == 1
-        survivors = None
-    else:
-        survivor = (F.col(ID_ROWS) > 1) & (F.col(PRIORITY_HITS) == 1) & F.col(PRIORITY_HIT)
-        kept_cond = (F.col(ID_ROWS) == 1) | survivor
-        survivors = flagged.where(survivor).select(*[q(c) for c in [order, *columns]])
-    duplicates = flagged.where(~kept_cond).select(*[q(c) for c in [order, *columns]], F.col(ID_ROWS))
-    kept = flagged.where(kept_cond).select(*[q(c) for c in [order, *columns]])
-    remaining = kept
+    lk = None
     if lookup and side.lookup is not None:
-        lk = Lookup(spec.norm(side.lookup.ref), spec.norm(side.lookup.value), spec.norm(side.lookup.key),
-                    spec.norm(side.lookup.output) if side.lookup.output else None)
-        if {lk.ref, lk.value, lk.key} <= set(columns):
-            remaining = self_lookup(kept, lk, unique_key=(lk.key == main_id))
-    return PreparedSide(which, order, main_id, columns, fields, normalized, mapped, distinct, recoded,
-                        missing, flagged, duplicates, kept, remaining, survivors)
+        cand = Lookup(spec.norm(side.lookup.ref), spec.norm(side.lookup.value), spec.norm(side.lookup.key),
+                      spec.norm(side.lookup.output) if side.lookup.output else None)
+        if {cand.ref, cand.value, cand.key} <= set(columns):
+            lk = cand
+    return PreparedSide(which, order, main_id, columns, fields, normalized, mapped, recode, priority, lk, stage)

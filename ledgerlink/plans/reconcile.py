@@ -9,7 +9,7 @@ of them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, PreparedSide, prepare_side, q
+from ledgerlink.session import spread, stage
 from ledgerlink.spec import JobSpec, compared_fields, resolve_mapping
 
 
@@ -42,6 +43,7 @@ class Reconciliation:
     right: PreparedSide
     left_recode: DataFrame | None = None
     right_recode: DataFrame | None = None
+    staged: bool = True
     _persisted: list = field(default_factory=list)
 
     # ----- mapping -------------------------------------------------------
@@ -84,7 +86,8 @@ class Reconciliation:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return L.crosswalk(self.multi_matches)
+        cw = L.crosswalk(self.multi_matches)
+        return stage(cw) if self.staged else cw
 
     @cached_property
     def crosswalk_flagged(self) -> DataFrame:
@@ -335,14 +338,13 @@ class Reconciliation:
             staged.write.mode("overwrite").parquet(path)
             back = spark.read.parquet(path)
             disp = F.col("_disposition")
-            sides[which] = replace(
-                side,
+            sides[which] = side.with_frames(
                 missing=back.where(disp == "missing_id").select(*cols),
                 duplicates=back.where(disp == "duplicate_id").select(*cols, F.col(ID_ROWS)),
                 kept=back.where(disp == "remaining").select(*cols),
                 remaining=back.where(disp == "remaining").select(*cols))
         out = Reconciliation(self.spec, self.left_raw, self.right_raw, sides["left"], sides["right"],
-                             self.left_recode, self.right_recode)
+                             self.left_recode, self.right_recode, False)
         path = f"{root}/crosswalk_staged"
         L.crosswalk(out.multi_matches).write.mode("overwrite").parquet(path)
         out.__dict__["crosswalk"] = spark.read.parquet(path)
@@ -361,9 +363,15 @@ class Reconciliation:
 
 
 def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_recode: DataFrame | None = None,
-              right_recode: DataFrame | None = None) -> Reconciliation:
-    """Prepare both sides and link them; every report table is a lazy property."""
+              right_recode: DataFrame | None = None, staged: bool = True) -> Reconciliation:
+    """Prepare both sides and link them; every report table is a lazy property.
+
+    With ``staged`` (the default) the collapsed rows and the remaining rows of
+    each side and the crosswalk are checkpointed on first use, so the many
+    tables built on them do not recompute the preparation.
+    """
     spec.validate()
-    left = prepare_side(left_raw, spec, "left", left_recode)
-    right = prepare_side(right_raw, spec, "right", right_recode)
-    return Reconciliation(spec, left_raw, right_raw, left, right, left_recode, right_recode)
+    st = stage if staged else None
+    left = prepare_side(spread(left_raw), spec, "left", left_recode, stage=st)
+    right = prepare_side(spread(right_raw), spec, "right", right_recode, stage=st)
+    return Reconciliation(spec, left_raw, right_raw, left, right, left_recode, right_recode, staged)

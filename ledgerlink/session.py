@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,25 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path no earlier run used, under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and continue from its reliable checkpoint.
+
+    Used where a result feeds several later steps: without it each use would
+    re-read and re-aggregate the input.  The checkpoint lives in the shared
+    ``spark.checkpoint.dir``, so a lost executor costs a re-read only.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small file is a single split, so its per-row cleaning would run in one
+    task; a round-robin repartition lets every core take a share.  Inputs
+    that already have enough splits, as any large one does, are unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

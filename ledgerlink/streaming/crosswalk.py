@@ -14,8 +14,6 @@ for arriving late: there is no event-time watermark on the arrivals.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +27,7 @@ def crosswalk_table(left: PreparedSide, right_raw: DataFrame, spec: JobSpec,
                     right_recode: DataFrame | None) -> DataFrame:
     """The crosswalk with ambiguity flags for the current right rows against a prepared left side."""
     right = prepare_side(right_raw, spec, "right", right_recode)
-    run = Reconciliation(spec, left.remaining, right_raw, left, right)
+    run = Reconciliation(spec, left.remaining, right_raw, left, right, staged=False)
     flagged = run.crosswalk_flagged
     return flagged.select("left_id", "right_id", "id_key", "matching_source",
                           (F.col("left_ambiguous") | F.col("right_ambiguous")).alias("ambiguous"))
@@ -62,7 +60,7 @@ def stage_left(spark: SparkSession, left: PreparedSide, path: str) -> PreparedSi
     """Write the prepared left rows once and continue from the written table."""
     left.remaining.select(*[q(c) for c in left.out_columns]).write.mode("overwrite").parquet(path)
     back = spark.read.parquet(path)
-    return replace(left, remaining=back, kept=back)
+    return left.with_frames(remaining=back, kept=back)
 
 
 def read_crosswalk(spark: SparkSession, store: str) -> DataFrame:
