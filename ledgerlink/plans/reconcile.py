@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, PreparedSide, prepare_side, q
-from ledgerlink.session import spread, stage
+from ledgerlink.session import is_small, spread, stage
 from ledgerlink.spec import JobSpec, compared_fields, resolve_mapping
 
 
@@ -41,8 +41,8 @@ class Reconciliation:
     right_raw: DataFrame
     left: PreparedSide
     right: PreparedSide
-    left_recode: DataFrame | None = None
-    right_recode: DataFrame | None = None
+    left_recode: DataFrame | list | None = None
+    right_recode: DataFrame | list | None = None
     staged: bool = True
     _persisted: list = field(default_factory=list)
 
@@ -87,7 +87,7 @@ class Reconciliation:
     @cached_property
     def crosswalk(self) -> DataFrame:
         cw = L.crosswalk(self.multi_matches)
-        return stage(cw) if self.staged else cw
+        return self.left._stage(cw) if self.staged else cw
 
     @cached_property
     def crosswalk_flagged(self) -> DataFrame:
@@ -362,8 +362,8 @@ class Reconciliation:
         self._persisted.clear()
 
 
-def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_recode: DataFrame | None = None,
-              right_recode: DataFrame | None = None, staged: bool = True) -> Reconciliation:
+def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_recode: DataFrame | list | None = None,
+              right_recode: DataFrame | list | None = None, staged: bool = True) -> Reconciliation:
     """Prepare both sides and link them; every report table is a lazy property.
 
     With ``staged`` (the default) the collapsed rows and the remaining rows of
@@ -371,7 +371,8 @@ def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_rec
     tables built on them do not recompute the preparation.
     """
     spec.validate()
-    st = stage if staged else None
+    parquet = not (is_small(left_raw) and is_small(right_raw))
+    st = (lambda df: stage(df, parquet)) if staged else None
     left = prepare_side(spread(left_raw), spec, "left", left_recode, stage=st)
     right = prepare_side(spread(right_raw), spec, "right", right_recode, stage=st)
     return Reconciliation(spec, left_raw, right_raw, left, right, left_recode, right_recode, staged)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
-from ledgerlink.operators.prepare import ID_ROWS, lookup_conflicts as _lookup_conflicts, q
+from ledgerlink.operators.prepare import ID_ROWS, collect_rules, lookup_conflicts as _lookup_conflicts, q
 from ledgerlink.plans.reconcile import Reconciliation, reconcile
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
 from ledgerlink.spec import FieldPair, JobSpec, Lookup, Pivot, SideSpec, SqlRule, resolve_mapping, resolve_side
@@ -73,11 +73,19 @@ def scanned_rules(spark: SparkSession, folder: str, spec: JobSpec) -> DataFrame:
     return _scan_rules(read_table(spark, folder, "recode_rules"), lcols, rcols, spec.case_sensitive)
 
 
+def split_rules(rules: DataFrame) -> tuple[list | DataFrame, list | DataFrame]:
+    """Left and right recode rules, read once when the rule set is small."""
+    read = collect_rules(rules.select("side", "field", "src", "dest"))
+    if isinstance(read, list):
+        return ([r for r in read if r["side"] == "left"], [r for r in read if r["side"] == "right"])
+    return side_rules(rules, "left"), side_rules(rules, "right")
+
+
 def staff_run(spark: SparkSession, folder: str, simple: bool = False, priority: bool = False) -> Reconciliation:
     spec = staff_spec(read_mapping(spark, folder), simple, priority)
-    rules = scanned_rules(spark, folder, spec)
+    left_rules, right_rules = split_rules(scanned_rules(spark, folder, spec))
     return reconcile(read_table(spark, folder, LEFT_TABLE), read_table(spark, folder, RIGHT_TABLE), spec,
-                     side_rules(rules, "left"), side_rules(rules, "right"))
+                     left_rules, right_rules)
 
 
 def _side(run: Reconciliation, which: str):

@@ -30,15 +30,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and continue from its reliable checkpoint.
+def stage(df: DataFrame, parquet: bool = True, name: str = "stage") -> DataFrame:
+    """Compute a DataFrame once and continue from the stored result.
 
     Used where a result feeds several later steps: without it each use would
-    re-read and re-aggregate the input.  The checkpoint lives in the shared
-    ``spark.checkpoint.dir``, so a lost executor costs a re-read only.
+    re-read and re-aggregate the input.  Large results are written as Parquet
+    to the shared folder, which keeps column pruning and file statistics (AQE
+    uses them to pick join strategies); small ones use a reliable
+    ``checkpoint()`` there, which has less fixed cost.  Either way a lost
+    executor costs a re-read, not a recomputation.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not parquet:
+        shared_dir(spark)
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def is_small(df: DataFrame) -> bool:
+    """True when an input has fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -48,5 +61,4 @@ def spread(df: DataFrame) -> DataFrame:
     task; a round-robin repartition lets every core take a share.  Inputs
     that already have enough splits, as any large one does, are unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df

@@ -24,7 +24,7 @@ from ledgerlink.spec import JobSpec
 
 
 def crosswalk_table(left: PreparedSide, right_raw: DataFrame, spec: JobSpec,
-                    right_recode: DataFrame | None) -> DataFrame:
+                    right_recode: DataFrame | list | None) -> DataFrame:
     """The crosswalk with ambiguity flags for the current right rows against a prepared left side."""
     right = prepare_side(right_raw, spec, "right", right_recode)
     run = Reconciliation(spec, left.remaining, right_raw, left, right, staged=False)
@@ -34,7 +34,7 @@ def crosswalk_table(left: PreparedSide, right_raw: DataFrame, spec: JobSpec,
 
 
 def start_crosswalk_stream(spark: SparkSession, arrivals: DataFrame, left: PreparedSide, spec: JobSpec,
-                           right_recode: DataFrame | None, store: str, checkpoint: str,
+                           right_recode: DataFrame | list | None, store: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Start the stream; the crosswalk is kept at ``store/crosswalk``.
 
