@@ -31,7 +31,7 @@ _DIRECTIVES = {
     "%Y": ("y", r"(\d{4})"),
     "%m": ("m", r"(\d{1,2})"),
     "%d": ("d", r"(\d{1,2})"),
-    "%b": ("b", r"([a-z]{3})"),
+    "%b": ("b", r"([A-Za-z]{3})"),
 }
 
 # The fallback every side gets after its own format: four-digit year, month
@@ -54,8 +54,6 @@ def _compile(fmt: str, allow_time: bool, case_sensitive: bool) -> tuple[str, lis
             if d not in _DIRECTIVES:
                 raise DateFormatError(f"unsupported date directive {d!r} in {fmt!r}")
             role, rx = _DIRECTIVES[d]
-            if case_sensitive and role == "b":
-                rx = rx.replace("a-z", "A-Za-z")
             pattern += rx
             roles.append(role)
             i += 2
