@@ -6,6 +6,8 @@ per row.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,13 +22,19 @@ WHITE_SPACE = "".join(chr(c) for c in (
     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 
+@lru_cache(maxsize=256)
+def literal(value) -> Column:
+    """A literal column, made once per value (literals are immutable)."""
+    return F.lit(value)
+
+
 def blank_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
+    return F.coalesce(c, literal(""))
 
 
 def strip_text(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
-    return F.trim(c, F.lit(WHITE_SPACE))
+    return F.trim(c, literal(WHITE_SPACE))
 
 
 def normalize_text(c: Column, case_sensitive: bool = False) -> Column:

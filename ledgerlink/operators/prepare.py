@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -45,8 +45,13 @@ PRIORITY_HIT = "_priority_hit"
 MAX_LITERAL_RULES = 20_000
 
 
+@lru_cache(maxsize=8192)
 def q(name: str) -> Column:
-    """Column by exact name; names may hold spaces, dots or '?'."""
+    """Column by exact name; names may hold spaces, dots or '?'.
+
+    Unresolved column references are immutable, so one object per name is
+    reused: building a plan makes thousands of them, each a JVM round trip.
+    """
     return F.col(f"`{name}`")
 
 
