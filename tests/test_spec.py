@@ -33,3 +33,18 @@ def test_invalid_specs_are_rejected():
         spec_of([FieldPair(1, "a", "x")], left_id="missing").validate()
     with pytest.raises(SpecError):
         check_spec_dict({"left": {"pivots": ["a", "b"]}, "right": {"pivots": ["x"]}})
+
+
+def test_job_is_rejected_before_the_exports_are_read(spark, scratch):
+    from ledgerlink.plans.staff_files import STAFF_JOB, run_job
+
+    # Only a mapping exists in this folder; reading an export would fail with a missing path.
+    rows = [(1, "id", "employee_id", "", ""), (2, "mail_address", "email", "", "")]
+    spark.createDataFrame(rows, "pos int, src string, dest string, type string, info string") \
+        .write.parquet(scratch + "/field_map.parquet")
+    bad_method = {**STAFF_JOB, "method": "Fuzzy"}
+    bad_pivots = {**STAFF_JOB, "left": {**STAFF_JOB["left"], "pivots": ["id"]}}
+    bad_id = {**STAFF_JOB, "left": {**STAFF_JOB["left"], "main_id": "row_pos"}}
+    for job in (bad_method, bad_pivots, bad_id):
+        with pytest.raises(SpecError):
+            run_job(spark, job, scratch, scratch + "/out")
