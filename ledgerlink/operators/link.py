@@ -229,3 +229,41 @@ def link_drift(earlier: DataFrame, current: DataFrame) -> DataFrame:
     status = (F.when((F.col("_in_e") == 1) & (F.col("_in_c") == 1), "kept")
                .when(F.col("_in_c") == 1, "new").otherwise("dropped"))
     return out.select("left_id", "right_id", status.alias("status"), changed.alias("partner_changed"))
+
+
+def partner_history(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Every right ID each left ID was linked to, in earlier runs or this one.
+
+    One row per (left_id, right_id) seen anywhere, with the number of earlier
+    runs that held the pair, the first and last of their run tags (null when
+    only this run found it), whether this run holds it, and how many
+    different right IDs the left ID has had in total.  Per-left counts are a
+    ``groupBy`` with partial aggregation joined back, not a window, so a left
+    ID with very many links is combined before the shuffle.
+    """
+    e = earlier.groupBy("left_id", "right_id").agg(
+        F.count_distinct("run_tag").alias("earlier_runs"),
+        F.min("run_tag").alias("first_run_tag"), F.max("run_tag").alias("last_run_tag"))
+    c = current.select("left_id", "right_id").distinct().withColumn("in_current_run", F.lit(True))
+    both = e.join(c, ["left_id", "right_id"], "full_outer")
+    partners = both.groupBy("left_id").agg(F.count(F.lit(1)).alias("partners"))
+    out = both.join(partners, "left_id", "inner")
+    return out.select("left_id", "right_id",
+                      F.coalesce("earlier_runs", F.lit(0)).cast("long").alias("earlier_runs"),
+                      F.col("first_run_tag").cast("string").alias("first_run_tag"),
+                      F.col("last_run_tag").cast("string").alias("last_run_tag"),
+                      F.coalesce("in_current_run", F.lit(False)).alias("in_current_run"),
+                      F.col("partners").cast("long").alias("partners"))
+
+
+def shared_pair_keys(cw: DataFrame) -> DataFrame:
+    """The crosswalk pairs whose display key another pair also has, with the number sharing it.
+
+    Display keys join the two IDs with '-', so IDs that contain '-' can give
+    two different pairs one key.  The count per key is a ``groupBy`` joined
+    back, so a key shared by very many pairs is combined before the shuffle.
+    """
+    shared = cw.groupBy("id_key").agg(F.count(F.lit(1)).alias("pairs_sharing")).where(F.col("pairs_sharing") > 1)
+    out = cw.join(shared, "id_key", "inner")
+    return out.select("id_key", "left_id", "right_id", "matching_source",
+                      F.col("pairs_sharing").cast("long").alias("pairs_sharing"))

@@ -22,6 +22,7 @@ from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, collect_rules, lookup_conflicts as _lookup_conflicts, q
 from ledgerlink.plans.reconcile import Reconciliation, reconcile
+from ledgerlink.sources.export_files import snapshot_tag
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
 from ledgerlink.spec import FieldPair, JobSpec, Lookup, Pivot, SideSpec, SqlRule, resolve_mapping, resolve_side
 
@@ -301,6 +302,18 @@ def link_drift(spark: SparkSession, folder: str) -> DataFrame:
     return L.link_drift(earlier, run.crosswalk)
 
 
+def partner_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per left ID, every right ID it was linked to in the kept links and in this run's crosswalk."""
+    run = staff_run(spark, folder)
+    earlier = L.clean_links(read_table(spark, folder, "prior_links"), run.spec.case_sensitive)
+    return L.partner_history(earlier, run.crosswalk)
+
+
+def pair_key_collisions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the crosswalk pairs whose display key is shared, for review of IDs holding '-'."""
+    return L.shared_pair_keys(staff_run(spark, folder).crosswalk)
+
+
 # ----- comparison ----------------------------------------------------------
 
 def compare_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,6 +352,22 @@ def grouped_field_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("status", "field", "compared", "matched", "ratio")
 
 
+def field_metrics_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Field agreement per snapshot tag of the legacy export file each final pair came from.
+
+    A pair counts under the file of the legacy row kept for it (the earliest
+    copy when exact copies were collapsed); files without a date tag group
+    under a blank tag.  The tag is looked up by input position, which is
+    unique in the legacy table, so this is one more shuffle join.
+    """
+    run = staff_run(spark, folder)
+    tags = read_table(spark, folder, LEFT_TABLE).select(
+        F.col(run.left.order_col).alias("_tag_row"), snapshot_tag(F.col("source_file")).alias("snapshot"))
+    wide = run.final_wide.join(tags, F.col("left_row") == F.col("_tag_row"), "inner")
+    m = C.field_metrics(wide, run.fields, ("snapshot",), run.left_prefix, run.right_prefix)
+    return m.select("snapshot", "field", "right_field", "compared", "matched", "ratio")
+
+
 def difference_patterns(spark: SparkSession, folder: str) -> DataFrame:
     d = C.difference_patterns(staff_run(spark, folder).differences)
     return d.withColumn("pairs", F.col("pairs").cast("long"))

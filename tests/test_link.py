@@ -68,3 +68,27 @@ def test_link_drift_and_append(spark):
     assert merged.count() == 5
     again = L.append_links(merged, current)
     assert again.count() == 5
+
+
+def test_partner_history_spans_earlier_runs_and_this_one(spark):
+    earlier = spark.createDataFrame(
+        [("1", "a", "20250101"), ("1", "a", "20250201"), ("1", "a", "20250201"), ("1", "b", "20250301"),
+         ("2", "c", "20250101"), ("4", "d", None)],
+        "left_id string, right_id string, run_tag string")
+    current = spark.createDataFrame([("1", "b"), ("3", "e"), ("3", "e")], "left_id string, right_id string")
+    got = pairs(L.partner_history(earlier, current), "left_id", "right_id", "earlier_runs", "first_run_tag",
+                "last_run_tag", "in_current_run", "partners")
+    assert got == [("1", "a", 2, "20250101", "20250201", False, 2),
+                   ("1", "b", 1, "20250301", "20250301", True, 2),
+                   ("2", "c", 1, "20250101", "20250101", False, 1),
+                   ("3", "e", 0, None, None, True, 1),
+                   ("4", "d", 0, None, None, False, 1)]
+
+
+def test_shared_pair_keys_lists_every_pair_of_a_shared_key(spark):
+    # IDs holding '-' make two different pairs display as the same key.
+    cw = spark.createDataFrame(
+        [("a-b", "c", "a-b-c", "emp_match"), ("a", "b-c", "a-b-c", "mail_match"), ("x", "y", "x-y", "emp_match")],
+        "left_id string, right_id string, id_key string, matching_source string")
+    got = pairs(L.shared_pair_keys(cw), "id_key", "left_id", "right_id", "matching_source", "pairs_sharing")
+    assert got == [("a-b-c", "a", "b-c", "mail_match", 2), ("a-b-c", "a-b", "c", "emp_match", 2)]
