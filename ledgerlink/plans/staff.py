@@ -22,7 +22,7 @@ from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, collect_rules, lookup_conflicts as _lookup_conflicts, q
 from ledgerlink.plans.reconcile import Reconciliation, reconcile
-from ledgerlink.sources.export_files import snapshot_tag
+from ledgerlink.sources.export_files import snapshot_tag as file_snapshot_tag
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
 from ledgerlink.spec import FieldPair, JobSpec, Lookup, Pivot, SideSpec, SqlRule, resolve_mapping, resolve_side
 
@@ -362,7 +362,7 @@ def field_metrics_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = staff_run(spark, folder)
     tags = read_table(spark, folder, LEFT_TABLE).select(
-        F.col(run.left.order_col).alias("_tag_row"), snapshot_tag(F.col("source_file")).alias("snapshot"))
+        F.col(run.left.order_col).alias("_tag_row"), file_snapshot_tag(F.col("source_file")).alias("snapshot"))
     wide = run.final_wide.join(tags, F.col("left_row") == F.col("_tag_row"), "inner")
     m = C.field_metrics(wide, run.fields, ("snapshot",), run.left_prefix, run.right_prefix)
     return m.select("snapshot", "field", "right_field", "compared", "matched", "ratio")
