@@ -92,3 +92,28 @@ def test_shared_pair_keys_lists_every_pair_of_a_shared_key(spark):
         "left_id string, right_id string, id_key string, matching_source string")
     got = pairs(L.shared_pair_keys(cw), "id_key", "left_id", "right_id", "matching_source", "pairs_sharing")
     assert got == [("a-b-c", "a", "b-c", "mail_match", 2), ("a-b-c", "a-b", "c", "emp_match", 2)]
+
+
+def test_partner_history_equals_brute_force_with_a_hot_left_id(spark):
+    import random
+    rng = random.Random(7)
+    # Left ID "hot" carries a third of all links; rows and tags repeat on purpose.
+    earlier = [("hot" if i % 3 == 0 else f"l{rng.randrange(40)}", f"r{rng.randrange(60)}",
+                f"2025{rng.randrange(1, 13):02d}01") for i in range(600)]
+    current = [("hot" if i % 3 == 0 else f"l{rng.randrange(40)}", f"r{rng.randrange(60)}") for i in range(300)]
+    want = {}
+    for left, right, tag in earlier:
+        want.setdefault((left, right), set()).add(tag)
+    for pair in current:
+        want.setdefault(pair, set())
+    now = set(current)
+    partners = {}
+    for left, _ in want:
+        partners[left] = partners.get(left, 0) + 1
+    expected = sorted((l, r, len(t), min(t) if t else None, max(t) if t else None, (l, r) in now, partners[l])
+                      for (l, r), t in want.items())
+    e = spark.createDataFrame(earlier, "left_id string, right_id string, run_tag string")
+    c = spark.createDataFrame(current, "left_id string, right_id string")
+    got = pairs(L.partner_history(e, c), "left_id", "right_id", "earlier_runs", "first_run_tag", "last_run_tag",
+                "in_current_run", "partners")
+    assert got == expected
