@@ -117,3 +117,15 @@ def test_partner_history_equals_brute_force_with_a_hot_left_id(spark):
     got = pairs(L.partner_history(e, c), "left_id", "right_id", "earlier_runs", "first_run_tag", "last_run_tag",
                 "in_current_run", "partners")
     assert got == expected
+
+
+def test_shared_pair_keys_equals_brute_force_with_a_hot_key(spark):
+    import collections
+    # One display key is held by a third of the pairs; the rest are unique or shared by two.
+    rows = [(f"a{i}", f"b{i}", "hot-key", "emp_match") for i in range(200)]
+    rows += [(f"c{i}", f"d{i}", f"k{i // 2}" if i < 100 else f"u{i}", "mail_match") for i in range(400)]
+    counts = collections.Counter(r[2] for r in rows)
+    expected = sorted((k, l, r, s, counts[k]) for l, r, k, s in rows if counts[k] > 1)
+    cw = spark.createDataFrame(rows, "left_id string, right_id string, id_key string, matching_source string")
+    got = pairs(L.shared_pair_keys(cw), "id_key", "left_id", "right_id", "matching_source", "pairs_sharing")
+    assert got == expected
