@@ -50,7 +50,7 @@ def matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def usable(vectors: DataFrame) -> DataFrame:
     v = F.col("vector")
     fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    return vectors.where(F.col("label").isNotNull() & v.isNotNull() & fine)
+    return vectors.where(F.col("key").isNotNull() & F.col("label").isNotNull() & v.isNotNull() & fine)
 
 
 def neighbour_links(vectors: DataFrame, turn: int, similar: float, neighbours: int) -> DataFrame:

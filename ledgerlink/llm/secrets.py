@@ -102,6 +102,17 @@ def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
+def mask_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "lang", owner: str = "source") -> DataFrame:
+    """All rows and columns, with every finding of a text replaced by a mask; null texts stay null."""
+    found = find_secrets(df, key, text, repository, owner).select(
+        F.col(key).alias("key_of_spans"), F.array_sort(F.concat("base", "added")).alias("spans_of_text")).where(F.size("spans_of_text") > 0)
+    # One row per key, so that rows which repeat a key are not multiplied.
+    found = stage(found.groupBy("key_of_spans").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans_of_text")))).alias("spans_of_text")), name="findings")
+    joined = df.join(found, df[key] == F.col("key_of_spans"), "left")
+    masked = F.when(F.col("spans_of_text").isNull(), df[text]).otherwise(mask_spans(df[text], F.col("spans_of_text")))
+    return joined.select(*(masked.alias(c) if c == text else df[c] for c in df.columns))
+
+
 def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -47,3 +47,23 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     up, down = powers(len(data) + 1)
     sums = np.r_[np.uint64(0), np.cumsum(LETTERS[data] * up[:len(data)])]
     return np.unique(mix((sums[ends] - sums[starts]) * down[starts]))
+
+
+def word_hashes(texts: list[str | None], at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the number of words of each."""
+    plain = [plain_words(t) for t in texts]
+    sizes = np.fromiter((p.count(b" ") + 1 if p else 0 for p in plain), np.int64, len(plain))
+    found, group, size = [], [], 0
+    for p in [*filter(None, plain), None]:
+        if group and (p is None or size + len(p) >= at_once):
+            data = np.frombuffer(b" ".join(group), np.uint8)
+            spaces = np.flatnonzero(data == 32)
+            starts, ends = np.r_[0, spaces + 1], np.r_[spaces, len(data)]
+            up, down = powers(len(data) + 1)
+            sums = np.r_[np.uint64(0), np.cumsum(LETTERS[data] * up[:len(data)])]
+            found.append(mix((sums[ends] - sums[starts]) * down[starts]))
+            group, size = [], 0
+        if p is not None:
+            group.append(p)
+            size += len(p) + 1
+    return np.concatenate(found) if found else np.zeros(0, np.uint64), sizes

@@ -32,6 +32,8 @@ FIT = 90
 #: Ids after which a segment is closed; a longer document makes a longer segment.
 SEGMENT_IDS = 1 << 20
 END_OF_TEXT = 1
+#: Stands for a null key in a segment.
+NO_KEY = -(1 << 63)
 
 
 def bit_length(values: np.ndarray) -> np.ndarray:
@@ -107,7 +109,7 @@ def write_token_files(df: DataFrame, path: str, key: str = "doc_id", text: str =
     alone; rows that repeat a key are all written; an empty table gives no segment.
     """
     tokens = vocabulary_path(vocabulary)
-    ordered = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).repartitionByRange(
+    ordered = df.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc_id"), F.col(text).alias("text")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["doc_id", "start", "ids"])
 
     return stored.join(begins, ["part", "number"]).select("start", "data").mapInArrow(
-        documents, "doc_id long, start long, ids binary")
+        documents, "doc_id long, start long, ids binary").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY)))
 
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:

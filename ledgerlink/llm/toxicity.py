@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerlink.llm.vocabulary import text_slices
 
@@ -223,19 +224,18 @@ def learn_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 _RATED: dict[int, dict[str, float]] = {}
 
 
-def score_texts(df: DataFrame, model: ToxicWords, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, score`` for every row.  A null or empty text gets the score of a text without any insult."""
-    source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+def add_scores(df: DataFrame, model: ToxicWords, text: str = "text", score: str = "score") -> DataFrame:
+    """All columns and a score.  A null or empty text gets the score of a text without any insult."""
     name = hash((model.weights.tobytes(), model.bias))
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if name not in _RATED:
             _RATED.clear()
             _RATED[name] = {}
         rated = _RATED[name]
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, text):
             each = [words_of(t) for t in texts]
             new = set().union(*each).difference(rated)
             if len(rated) + len(new) > KEPT_WORDS:
@@ -245,10 +245,9 @@ def score_texts(df: DataFrame, model: ToxicWords, key: str = "doc_id", text: str
             rated.update(zip(listed, own.rate(listed).tolist()))
             insults = np.array([sum(map(rated.__getitem__, w)) for w in each], float)
             sizes = np.fromiter(map(len, each), np.int64, len(each))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(own.probability(insults, sizes))], ["key", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.probability(insults, sizes))], [*batch.schema.names, score])
 
-    kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(score, f"key {kind}, score double").withColumnRenamed("key", key)
+    return df.mapInArrow(rate, StructType([*df.schema.fields, StructField(score, DoubleType())]))
 
 
 def is_held_out(key: Column) -> Column:
@@ -256,13 +255,14 @@ def is_held_out(key: Column) -> Column:
     return F.crc32(key.cast("string")) % 5 == 0
 
 
-def corpus_model(spark: SparkSession, sf_dir: str) -> ToxicWords:
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
-    return learn_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
+def corpus_model(texts: DataFrame, labels: DataFrame) -> ToxicWords:
+    """A model trained without the held-out texts."""
+    return learn_toxicity(texts, labels.where(~is_held_out(F.col("doc_id"))))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, with a note which ones never took part in training."""
-    scored = score_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), corpus_model(spark, sf_dir))
+    texts = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    scored = add_scores(texts, corpus_model(texts, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
