@@ -32,7 +32,7 @@ from ledgerlink.session import stage
 CONTEXTS = 1 << 16
 #: Counts above this are not discounted.
 TRUSTED = 5
-SLICE_TOKENS = 2_000_000
+SLICE_TOKENS = 800_000
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0x454E44)
 NO_CONTEXT = -1
