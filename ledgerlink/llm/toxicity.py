@@ -42,7 +42,7 @@ CAUTION = 18.0
 PENALTY = 100.0
 LETTER_RUN = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»„“”‘’…–—¿¡"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 def words_of(text: str) -> set[str]:

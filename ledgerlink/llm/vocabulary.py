@@ -23,8 +23,9 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile("[^\\s\x1c-\x1f]*(?:[" + SEPARATORS + "][^\\s\x1c-\x1f]*)*")
 #: Chunks kept by a task, and characters of text worked on at a time.
-KEPT_CHUNKS = 600_000
-SLICE_CHARS = 4_000_000
+KEPT_CHUNKS = 300_000
+SLICE_CHARS = 2_000_000
+SLICE_ROWS = 1000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -132,15 +133,16 @@ class ChunkIds:
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Batches cut so that each holds a bounded amount of text (one text at least); null reads as empty."""
-    for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
-        lo = size = 0
-        for i, t in enumerate(texts):
-            if size and size + len(t) > SLICE_CHARS:
-                yield batch.slice(lo, i - lo), texts[lo:i]
-                lo, size = i, 0
-            size += len(t)
-        if texts[lo:]:
+    for whole in batches:
+        for first in range(0, whole.num_rows, SLICE_ROWS):
+            batch = whole.slice(first, SLICE_ROWS)
+            texts = [t or "" for t in batch.column(column).to_pylist()]
+            lo = size = 0
+            for i, t in enumerate(texts):
+                if size and size + len(t) > SLICE_CHARS:
+                    yield batch.slice(lo, i - lo), texts[lo:i]
+                    lo, size = i, 0
+                size += len(t)
             yield batch.slice(lo), texts[lo:]
 
 

@@ -160,7 +160,7 @@ def infer(streams: list[str]) -> str:
 def compile_wrapper(wrapper: str) -> re.Pattern[str]:
     """The wrapper as an expression over tokens that each end in a space; group ``main`` is the article."""
     def expression(item: str) -> str:
-        spaced = re.sub(r"[^()+? ]+", lambda m: re.escape(m[0]) + " ", item.replace(" ", "\0")).replace("\0", "")
+        spaced = re.sub(r"([^()+? ]+) ?| ", lambda m: re.escape(m[1]) + " " if m[1] else "", item)
         return spaced.replace("(", "(?:").replace(")+", ")++").replace(")?", ")?+")
 
     items = wrapper.split("\t")
