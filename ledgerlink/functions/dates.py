@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TIME = r"(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?"
@@ -41,6 +41,9 @@ FALLBACK = (r"^(\d{4})[/-](\d{1,2})[/-](\d{1,2})" + _TIME + "$", "$1-$2-$3", "yy
 _COVERED = ("%Y/%m/%d", "%Y-%m-%d")
 
 
+MATCHED = "="
+
+
 class DateFormatError(ValueError):
     """A strptime pattern with a directive this module does not support."""
 
@@ -87,12 +90,13 @@ LENIENT = [FALLBACK, candidate("%d-%b-%Y")]
 def add_parsed_dates(df: DataFrame, columns: Mapping[str, list[tuple[str, str, str]]], prefix: str = "_date_") -> DataFrame:
     """Add ``<prefix><column>``: the date from the first matching candidate, else null."""
     cols = list(columns)
-    rewrites = [F.regexp_replace(F.col(f"`{c}`"), rx, rep).alias(f"_rw{i}_{c}")
+    # The leading mark tells a match from text that the rewrite would leave as it is.
+    rewrites = [F.regexp_replace(F.col(f"`{c}`"), rx, MATCHED + rep).alias(f"_rw{i}_{c}")
                 for c in cols for i, (rx, rep, _) in enumerate(columns[c])]
     out = df.select("*", *rewrites)
     parsed = []
     for c in cols:
-        tries = [F.when(F.col(f"_rw{i}_{c}") != F.col(f"`{c}`"), F.try_to_date(F.col(f"_rw{i}_{c}"), pat))
+        tries = [F.when(F.col(f"_rw{i}_{c}") != F.col(f"`{c}`"), F.try_to_date(F.col(f"_rw{i}_{c}"), f"'{MATCHED}'{pat}"))
                  for i, (_, _, pat) in enumerate(columns[c])]
         parsed.append(F.coalesce(*tries).alias(f"{prefix}{c}"))
     return out.select(*[F.col(f"`{n}`") for n in df.columns], *parsed)
@@ -131,10 +135,3 @@ def lenient_dates(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     parsed = add_parsed_dates(df, {c: LENIENT for c in columns})
     return parsed.select(*[F.col(f"`{n}`") for n in df.columns],
                          *[F.col(f"_date_{c}").alias(o) for c, o in columns.items()])
-
-
-def parse_with(c: Column, fmt: str, allow_time: bool = False, case_sensitive: bool = False) -> Column:
-    """Parse one value with a strptime pattern into a date (a single expression, for ad hoc use)."""
-    rx, rep, pat = candidate(fmt, allow_time, case_sensitive)
-    rewritten = F.regexp_replace(c, rx, rep)
-    return F.when(rewritten != c, F.try_to_date(rewritten, pat))

@@ -40,10 +40,6 @@ ID_ROWS = "_id_rows"
 PRIORITY_HITS = "_priority_hits"
 PRIORITY_HIT = "_priority_hit"
 
-# Recode tables up to this many rules are applied as an in-plan literal map;
-# larger ones are joined.
-MAX_LITERAL_RULES = 20_000
-
 
 @lru_cache(maxsize=8192)
 def q(name: str) -> Column:
@@ -155,36 +151,16 @@ def collapse_rows(df: DataFrame, order_col: str) -> DataFrame:
     return out.select(q(order_col), *[q(c) for c in cols], q(COPIES))
 
 
-def _literal_maps(rows) -> dict[str, Column]:
-    per_field: dict[str, list] = {}
-    for r in rows:
-        per_field.setdefault(r["field"], []).extend([F.lit(r["src"]), F.lit(r["dest"])])
-    return {k: F.create_map(*v) for k, v in per_field.items()}
-
-
-def collect_rules(rules: DataFrame, max_literal: int = MAX_LITERAL_RULES) -> list | DataFrame:
-    """Recode rules as a driver-side list when there are at most ``max_literal`` of them, else unchanged."""
-    sample = rules.limit(max_literal + 1).collect()
-    return [r.asDict() for r in sample] if len(sample) <= max_literal else rules
-
-
-def recode_values(df: DataFrame, rules: DataFrame | list | None, max_literal: int = MAX_LITERAL_RULES) -> DataFrame:
+def recode_values(df: DataFrame, rules: DataFrame | None) -> DataFrame:
     """Replace values through recode tables, one hop; unknown values pass through.
 
-    ``rules`` has ``field, src, dest`` with one row per (field, src), as a
-    DataFrame or as rows already read (see ``collect_rules``).  Small rule
-    sets, the usual case, are inlined as literal maps after a bounded read;
-    beyond ``max_literal`` rules each field is left-joined.
+    ``rules`` has ``field, src, dest`` with one row per (field, src).  Each field
+    is joined with its rules, whatever their number.
     """
     if rules is None:
         return df
-    if isinstance(rules, DataFrame):
-        rules = collect_rules(rules.where(F.col("field").isin(list(df.columns))).select("field", "src", "dest"),
-                              max_literal)
-    if isinstance(rules, list):
-        maps = _literal_maps([r for r in rules if r["field"] in df.columns])
-        return df.withColumns({name: F.coalesce(F.try_element_at(m, q(name)), q(name)) for name, m in maps.items()})
-    for name in [r["field"] for r in rules.select("field").distinct().collect()]:
+    fields = {r["field"] for r in rules.where(F.col("field").isin(list(df.columns))).select("field").distinct().collect()}
+    for name in [c for c in df.columns if c in fields]:
         table = rules.where(F.col("field") == name).select(F.col("src").alias("_rc_src"), F.col("dest").alias("_rc_dest"))
         df = (df.join(table, q(name) == F.col("_rc_src"), "left")
                 .withColumn(name, F.coalesce(F.col("_rc_dest"), q(name)))
@@ -248,7 +224,7 @@ class PreparedSide:
     """
 
     def __init__(self, name: str, order_col: str, main_id: str, columns: list[str], fields: list[SideField],
-                 normalized: DataFrame, mapped: DataFrame, recode: DataFrame | list | None,
+                 normalized: DataFrame, mapped: DataFrame, recode: DataFrame | None,
                  priority: tuple[str, str] | None, lookup: Lookup | None,
                  stage: Callable[[DataFrame], DataFrame] | None = None):
         self.name, self.order_col, self.main_id = name, order_col, main_id
@@ -315,7 +291,7 @@ class PreparedSide:
         return out
 
 
-def prepare_side(raw: DataFrame, spec: JobSpec, which: str, recode: DataFrame | list | None = None,
+def prepare_side(raw: DataFrame, spec: JobSpec, which: str, recode: DataFrame | None = None,
                  lookup: bool = True, stage: Callable[[DataFrame], DataFrame] | None = None) -> PreparedSide:
     """Raw rows of one side to clean rows plus the rows set aside (computed on first use)."""
     side: SideSpec = spec.side(which)

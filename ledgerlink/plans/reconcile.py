@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, PreparedSide, prepare_side, q
-from ledgerlink.session import is_small, spread, stage
+from ledgerlink.session import stage
 from ledgerlink.spec import JobSpec, compared_fields, resolve_mapping
 
 
@@ -41,8 +41,8 @@ class Reconciliation:
     right_raw: DataFrame
     left: PreparedSide
     right: PreparedSide
-    left_recode: DataFrame | list | None = None
-    right_recode: DataFrame | list | None = None
+    left_recode: DataFrame | None = None
+    right_recode: DataFrame | None = None
     staged: bool = True
     _persisted: list = field(default_factory=list)
 
@@ -164,7 +164,13 @@ class Reconciliation:
     def pivot_metrics(self) -> DataFrame:
         wide = self._wide(self.multi_matches, ["matching_source", "key_value"])
         m = C.field_metrics(wide, self.fields, ("matching_source",), self.left_prefix, self.right_prefix)
-        return m.withColumnRenamed("matching_source", "pivot")
+        # A pivot that found no pair still has a row per field.
+        rows = [(p.name, f.pos, f.field, f.right_field) for p in self.spec.pivots for f in self.fields]
+        every = wide.sparkSession.createDataFrame(rows, "pivot string, pos int, field string, right_field string")
+        found = m.select(F.col("matching_source").alias("pivot"), "pos", "compared", "matched", "ratio")
+        return every.join(found, ["pivot", "pos"], "left").select(
+            "pivot", "pos", "field", "right_field", F.coalesce("compared", F.lit(0)).cast("long").alias("compared"),
+            F.coalesce("matched", F.lit(0)).cast("long").alias("matched"), "ratio")
 
     # ----- per-pivot profile ---------------------------------------------
     def pivot_side_keys(self):
@@ -362,8 +368,8 @@ class Reconciliation:
         self._persisted.clear()
 
 
-def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_recode: DataFrame | list | None = None,
-              right_recode: DataFrame | list | None = None, staged: bool = True) -> Reconciliation:
+def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_recode: DataFrame | None = None,
+              right_recode: DataFrame | None = None, staged: bool = True) -> Reconciliation:
     """Prepare both sides and link them; every report table is a lazy property.
 
     With ``staged`` (the default) the collapsed rows and the remaining rows of
@@ -371,8 +377,7 @@ def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_rec
     tables built on them do not recompute the preparation.
     """
     spec.validate()
-    parquet = not (is_small(left_raw) and is_small(right_raw))
-    st = (lambda df: stage(df, parquet)) if staged else None
-    left = prepare_side(spread(left_raw), spec, "left", left_recode, stage=st)
-    right = prepare_side(spread(right_raw), spec, "right", right_recode, stage=st)
+    st = stage if staged else None
+    left = prepare_side(left_raw, spec, "left", left_recode, stage=st)
+    right = prepare_side(right_raw, spec, "right", right_recode, stage=st)
     return Reconciliation(spec, left_raw, right_raw, left, right, left_recode, right_recode, staged)

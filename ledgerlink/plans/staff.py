@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
-from ledgerlink.operators.prepare import ID_ROWS, collect_rules, lookup_conflicts as _lookup_conflicts, q
+from ledgerlink.operators.prepare import ID_ROWS, lookup_conflicts as _lookup_conflicts, q
 from ledgerlink.plans.reconcile import Reconciliation, reconcile
 from ledgerlink.sources.export_files import snapshot_tag as file_snapshot_tag
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
+from ledgerlink.session import stage
 from ledgerlink.spec import FieldPair, JobSpec, Lookup, Pivot, SideSpec, SqlRule, resolve_mapping, resolve_side
 
-MAX_MAPPING_ROWS = 10_000
-
 LEFT_TABLE = "hr_legacy"
 RIGHT_TABLE = "hr_target"
 
@@ -44,9 +43,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_mapping(spark: SparkSession, folder: str) -> tuple[FieldPair, ...]:
     """The field mapping, collected to the driver: it decides every output schema."""
-    rows = read_table(spark, folder, "field_map").limit(MAX_MAPPING_ROWS + 1).collect()
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError(f"field mapping has more than {MAX_MAPPING_ROWS} rows")
+    rows = read_table(spark, folder, "field_map").collect()
     return tuple(FieldPair(int(r["pos"]), r["src"] or "", r["dest"] or "", r["type"] or "", r["info"] or "")
                  for r in sorted(rows, key=lambda r: r["pos"]))
 
@@ -74,12 +71,10 @@ def scanned_rules(spark: SparkSession, folder: str, spec: JobSpec) -> DataFrame:
     return _scan_rules(read_table(spark, folder, "recode_rules"), lcols, rcols, spec.case_sensitive)
 
 
-def split_rules(rules: DataFrame) -> tuple[list | DataFrame, list | DataFrame]:
-    """Left and right recode rules, read once when the rule set is small."""
-    read = collect_rules(rules.select("side", "field", "src", "dest"))
-    if isinstance(read, list):
-        return ([r for r in read if r["side"] == "left"], [r for r in read if r["side"] == "right"])
-    return side_rules(rules, "left"), side_rules(rules, "right")
+def split_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Left and right recode rules, scanned once."""
+    scanned = stage(rules.select("side", "field", "src", "dest"), name="rules")
+    return side_rules(scanned, "left"), side_rules(scanned, "right")
 
 
 def staff_run(spark: SparkSession, folder: str, simple: bool = False, priority: bool = False) -> Reconciliation:
@@ -181,8 +176,8 @@ def unrecoded_values(spark: SparkSession, folder: str) -> DataFrame:
         srcs = rules.where((F.col("side") == side) & (F.col("field") == field)).select(F.col("src").alias("value"))
         parts.append(counts.join(srcs, "value", "left_anti")
                      .select(F.lit(side).alias("side"), F.lit(field).alias("field"), "value", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "side string, field string, value string, rows long")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -50,18 +50,3 @@ def stage(df: DataFrame, parquet: bool = True, name: str = "stage") -> DataFrame
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def is_small(df: DataFrame) -> bool:
-    """True when an input has fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small file is a single split, so its per-row cleaning would run in one
-    task; a round-robin repartition lets every core take a share.  Inputs
-    that already have enough splits, as any large one does, are unchanged.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df

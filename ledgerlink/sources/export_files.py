@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_HEADER_LAYOUTS = 10_000
-
 _BOM_HEX = "EFBBBF"
 # A separator outside double quotes: an even number of quotes follows it.
 _SPLIT_OUTSIDE_QUOTES = '{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -122,16 +120,9 @@ def field_count_report(decoded: DataFrame, skip: int, sep: str = ",") -> DataFra
 
 
 def header_layout(decoded: DataFrame, skip: int, sep: str = ",") -> list[str]:
-    """Output column names over all files, in first-seen order (a bounded driver read)."""
-    rows = (headers(decoded, skip, sep).select(column_names(F.col("header")).alias("names")).distinct()
-            .limit(MAX_HEADER_LAYOUTS + 1).collect())
-    if len(rows) > MAX_HEADER_LAYOUTS:
-        raise ValueError("too many distinct header layouts")
-    names: list[str] = []
-    for r in sorted(rows, key=lambda r: r["names"]):
-        for n in r["names"]:
-            if n not in names:
-                names.append(n)
+    """Output column names over all files, by the place where they come first in a header."""
+    placed = headers(decoded, skip, sep).select(F.posexplode(column_names(F.col("header"))).alias("place", "name"))
+    names = [r["name"] for r in placed.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
     return names
 
 

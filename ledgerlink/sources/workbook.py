@@ -29,7 +29,6 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 _BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 CELL_SCHEMA = "file_name string, row_no long, col_no int, value string"
-MAX_HEADER_NAMES = 10_000
 
 
 def _col_number(ref: str) -> int:
@@ -137,9 +136,7 @@ def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str
     header_row = skip_rows + 1
     names = (cells.where(F.col("row_no") == header_row)
                   .select("file_name", "col_no", F.col("value").alias("name")))
-    order = names.groupBy("name").agg(F.min("col_no").alias("c")).orderBy("c").limit(MAX_HEADER_NAMES + 1).collect()
-    if len(order) > MAX_HEADER_NAMES:
-        raise ValueError("too many distinct header names")
+    order = names.groupBy("name").agg(F.min("col_no").alias("c")).orderBy("c").collect()
     header = [r["name"] for r in order]
     body = cells.where(F.col("row_no") > header_row).join(names, ["file_name", "col_no"])
     wide = body.groupBy("file_name", "row_no").pivot("name", header).agg(F.first("value"))

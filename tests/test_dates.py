@@ -36,3 +36,11 @@ def test_lenient_candidates(spark):
 def test_unknown_directive_is_rejected():
     with pytest.raises(DateFormatError):
         candidate("%Y/%j")
+
+
+def test_dashed_dates_parse_with_and_without_time(spark):
+    values = ["2001-02-03", "1966-5-9", "2001-02-03 10:20:30", "=2001-02-03", "2001-13-40"]
+    assert normalized(spark, values, "%Y/%m/%d") == ["2001-02-03", "1966-05-09", "2001-02-03", "=2001-02-03", "2001-13-40"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    found = [r["d"] for r in lenient_dates(df, {"v": "d"}).orderBy("i").collect()]
+    assert found == [dt.date(2001, 2, 3), dt.date(1966, 5, 9), dt.date(2001, 2, 3), None, None]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from ledgerlink.plans import staff, staff_fields, staff_files
+from helpers import tiny_run
 
 PLANNED = [staff.reconcile_staff, staff.crosswalk, staff.recap, staff.cell_differences, staff.side_by_side,
            staff.ambiguous_report, staff.pivot_profile, staff.record_disposition, staff.unmatched_records,
@@ -51,3 +52,10 @@ def test_scans_read_only_needed_columns(spark, small):
     text = plan_text(staff_fields.concat_fields(spark, small))
     schema_lines = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schema_lines and all("mail_address" not in line for line in schema_lines)
+
+
+def test_pivot_without_pairs_still_reports_every_field(spark):
+    run = tiny_run(spark, [(1, "a", "", "", "", "x", "")], [])
+    found = run.pivot_metrics.collect()
+    assert len(found) == len(run.spec.pivots) * len(run.fields)
+    assert all((r["compared"], r["matched"], r["ratio"]) == (0, 0, None) for r in found)

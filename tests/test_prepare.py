@@ -41,8 +41,7 @@ def test_recode_is_one_hop_and_unknown_values_pass(spark):
     df = spark.createDataFrame([("a",), ("b",), ("z",), ("",)], "status string")
     rules = spark.createDataFrame([("status", "a", "b"), ("status", "b", "c")], "field string, src string, dest string")
     assert [r[0] for r in recode_values(df, rules).collect()] == ["b", "c", "z", ""]
-    as_list = [{"field": "status", "src": "a", "dest": "b"}]
-    assert [r[0] for r in recode_values(df, as_list).collect()] == ["b", "b", "z", ""]
+    assert recode_values(df, rules.where("field = 'none'")).collect() == df.collect()
 
 
 def test_self_lookup_misses_give_blank(spark):
