@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.text import normalize_text, pair_key
-from ledgerlink.operators.prepare import q
+from ledgerlink.operators.prepare import dealt_anew, q
 from ledgerlink.spec import Pivot
 
 
@@ -55,7 +55,7 @@ def duplicate_pivots(keys: DataFrame, null_tokens: Sequence[str] = ("", "nan"))
     """All rows sharing a non-null key value, the one kept included, with the row count of that value."""
     valid = valid_keys(keys, null_tokens)
     dup = key_counts(valid).where(F.col("key_rows") > 1)
-    return valid.join(dup, "key_value", "inner").select("row_no", "main_id", "key_value", "key_rows")
+    return valid.join(dealt_anew(dup), "key_value", "inner").select("row_no", "main_id", "key_value", "key_rows")
 
 
 def first_per_key(keys: DataFrame, null_tokens: Sequence[str] = ("", "nan")) -> DataFrame:
@@ -125,8 +125,8 @@ def final_pairs(cw: DataFrame) -> DataFrame:
 
 def pair_key_collisions(cw: DataFrame) -> DataFrame:
     """Each pair with its display key and whether another pair shares that key."""
-    return cw.select("left_id", "right_id", "id_key",
-                     (F.count(F.lit(1)).over(Window.partitionBy("id_key")) > 1).alias("collides"))
+    shared = cw.groupBy("id_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return cw.join(dealt_anew(shared), "id_key", "left").select("left_id", "right_id", "id_key", F.col("_n").isNotNull().alias("collides"))
 
 
 def attach_crosswalk(rows: DataFrame, cw: DataFrame, id_col: str, cw_id: str) -> DataFrame:
@@ -163,10 +163,12 @@ def external_crosswalk_match(links: DataFrame, left_ids: DataFrame, right_ids: D
     ``links`` holds one row per pair (see ``earliest_links``); ``left_ids`` and
     ``right_ids`` hold the main IDs of the remaining rows as column ``id``.
     """
-    kept = (links.join(left_ids.select(F.col("id").alias("left_id")), "left_id", "left_semi")
-                 .join(right_ids.select(F.col("id").alias("right_id")), "right_id", "left_semi"))
-    flagged = flag_ambiguous(kept)
-    out = flagged.where(~F.col("left_ambiguous") & ~F.col("right_ambiguous"))
+    kept = (links.join(dealt_anew(left_ids.select(F.col("id").alias("left_id"))), "left_id", "left_semi")
+                 .join(dealt_anew(right_ids.select(F.col("id").alias("right_id"))), "right_id", "left_semi"))
+    one = F.count(F.lit(1)) == 1
+    by_left = kept.groupBy("left_id").agg(one.alias("_one"), F.min(F.struct("right_id", "matching_source")).alias("_p")).where("_one")
+    by_right = kept.groupBy("right_id").agg(one.alias("_one")).where("_one").select("right_id")
+    out = by_left.select("left_id", "_p.*").join(dealt_anew(by_right), "right_id", "left_semi")
     return out.select("left_id", "right_id", pair_key(F.col("left_id"), F.col("right_id")).alias("id_key"),
                       "matching_source")
 
@@ -223,7 +225,7 @@ def link_drift(earlier: DataFrame, current: DataFrame) -> DataFrame:
     c = current.select("left_id", "right_id").distinct().withColumn("_in_c", F.lit(1))
     both = e.join(c, ["left_id", "right_id"], "full_outer").fillna(0, ["_in_e", "_in_c"])
     per_left = both.groupBy("left_id").agg(F.sum("_in_e").alias("_n_e"), F.sum("_in_c").alias("_n_c"))
-    out = both.join(per_left, "left_id", "inner")
+    out = both.join(dealt_anew(per_left), "left_id", "inner")
     changed = (((F.col("_in_c") == 1) & ((F.col("_n_e") - F.col("_in_e")) > 0))
                | ((F.col("_in_e") == 1) & ((F.col("_n_c") - F.col("_in_c")) > 0)))
     status = (F.when((F.col("_in_e") == 1) & (F.col("_in_c") == 1), "kept")
@@ -247,7 +249,7 @@ def partner_history(earlier: DataFrame, current: DataFrame) -> DataFrame:
     c = current.select("left_id", "right_id").distinct().withColumn("in_current_run", F.lit(True))
     both = e.join(c, ["left_id", "right_id"], "full_outer")
     partners = both.groupBy("left_id").agg(F.count(F.lit(1)).alias("partners"))
-    out = both.join(partners, "left_id", "inner")
+    out = both.join(dealt_anew(partners), "left_id", "inner")
     return out.select("left_id", "right_id",
                       F.coalesce("earlier_runs", F.lit(0)).cast("long").alias("earlier_runs"),
                       F.col("first_run_tag").cast("string").alias("first_run_tag"),
@@ -264,6 +266,6 @@ def shared_pair_keys(cw: DataFrame) -> DataFrame:
     back, so a key shared by very many pairs is combined before the shuffle.
     """
     shared = cw.groupBy("id_key").agg(F.count(F.lit(1)).alias("pairs_sharing")).where(F.col("pairs_sharing") > 1)
-    out = cw.join(shared, "id_key", "inner")
+    out = cw.join(dealt_anew(shared), "id_key", "inner")
     return out.select("id_key", "left_id", "right_id", "matching_source",
                       F.col("pairs_sharing").cast("long").alias("pairs_sharing"))

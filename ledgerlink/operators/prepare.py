@@ -15,9 +15,8 @@ The stages run in a fixed order, because the order is part of the meaning:
 7. an optional self-lookup resolves references within the remaining rows.
 
 Every stage is a lazy DataFrame transformation.  Grouping by the main ID is
-an aggregate joined back (partial aggregation plus an AQE-splittable join)
-rather than a window, so one ID carried by a large share of the rows does not
-land in a single task.
+an aggregate joined back rather than a window.  ``dealt_anew`` lets AQE split that
+join, so one ID carried by a large share of the rows does not land in a single task.
 """
 
 from __future__ import annotations
@@ -51,6 +50,16 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def dealt_anew(df: DataFrame) -> DataFrame:
+    """The same rows, spread evenly.  For the small side of a join with a hot key.
+
+    Rows that were just aggregated or joined by the key already lie in its
+    partitions, so the join would not shuffle them again.  AQE only splits a hot key
+    where both sides come from a shuffle of the join's own.
+    """
+    return df.hint("rebalance")
+
+
 def text_columns(df: DataFrame, keep: tuple[str, ...] = (), decimals: dict[str, int] | None = None) -> DataFrame:
     """Every column except ``keep`` rendered as text, null as blank."""
     decimals = decimals or {}
@@ -180,8 +189,11 @@ def id_groups(df: DataFrame, main_id: str, priority: tuple[str, str] | None = No
         pf, pv = priority
         named = named.withColumn(PRIORITY_HIT, q(pf) == F.lit(pv))
         aggs.append(F.sum(F.col(PRIORITY_HIT).cast("long")).alias(PRIORITY_HITS))
-    counts = named.groupBy(q(main_id)).agg(*aggs)
-    return named.join(counts, main_id, "inner")
+    repeated = named.groupBy(q(main_id)).agg(*aggs).where(F.col(ID_ROWS) > 1)
+    out = named.join(dealt_anew(repeated), main_id, "left").withColumn(ID_ROWS, F.coalesce(ID_ROWS, F.lit(1)))
+    if priority is not None:
+        out = out.withColumn(PRIORITY_HITS, F.coalesce(PRIORITY_HITS, F.col(PRIORITY_HIT).cast("long")))
+    return out
 
 
 def lookup_conflicts(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -209,7 +221,7 @@ def self_lookup(df: DataFrame, lookup: Lookup, unique_key: bool = False) -> Data
         table = table.distinct()
     blank = df.where(q(lookup.ref) == "").withColumn(output, F.lit(""))
     found = (df.where(q(lookup.ref) != "")
-               .join(table, q(lookup.ref) == F.col("_lk_key"), "left")
+               .join(dealt_anew(table), q(lookup.ref) == F.col("_lk_key"), "left")
                .withColumn(output, F.coalesce(F.col("_lk_value"), F.lit(""))))
     return blank.select(*[q(c) for c in cols]).unionByName(found.select(*[q(c) for c in cols]))
 
@@ -297,7 +309,7 @@ def prepare_side(raw: DataFrame, spec: JobSpec, which: str, recode: DataFrame |
     side: SideSpec = spec.side(which)
     cs = spec.case_sensitive
     order = side.order_col
-    main_id = spec.norm(side.main_id)
+    main_id = spec.column(side.main_id)
     fields = resolve_side(spec, which)
     text = text_columns(raw, keep=(order,), decimals=dict(side.decimals))
     normalized = normalize_columns(text, cs, keep=(order,))
@@ -308,13 +320,13 @@ def prepare_side(raw: DataFrame, spec: JobSpec, which: str, recode: DataFrame |
     columns = [c for c in mapped.columns if c != order]
     mapped = normalize_dates(mapped, fields, side.date_format, cs)
     priority = None
-    if side.priority is not None and spec.norm(side.priority[0]) in columns:
+    if side.priority is not None and spec.column(side.priority[0]) in columns:
         pf, pv = side.priority
-        priority = (spec.norm(pf), pv if cs else str(pv).strip().lower())
+        priority = (spec.column(pf), pv if cs else str(pv).strip().lower())
     lk = None
     if lookup and side.lookup is not None:
-        cand = Lookup(spec.norm(side.lookup.ref), spec.norm(side.lookup.value), spec.norm(side.lookup.key),
-                      spec.norm(side.lookup.output) if side.lookup.output else None)
+        cand = Lookup(spec.column(side.lookup.ref), spec.column(side.lookup.value), spec.column(side.lookup.key),
+                      spec.column(side.lookup.output) if side.lookup.output else None)
         if {cand.ref, cand.value, cand.key} <= set(columns):
             lk = cand
     return PreparedSide(which, order, main_id, columns, fields, normalized, mapped, recode, priority, lk, stage)

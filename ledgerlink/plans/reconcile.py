@@ -73,7 +73,7 @@ class Reconciliation:
     # ----- linking -------------------------------------------------------
     def keys(self, which: str, pivot) -> DataFrame:
         side = self.left if which == "left" else self.right
-        col = self.spec.norm(pivot.left if which == "left" else pivot.right)
+        col = self.spec.column(pivot.left if which == "left" else pivot.right)
         return L.pivot_keys(side.remaining, col, side.order_col, side.main_id)
 
     @cached_property
@@ -81,7 +81,7 @@ class Reconciliation:
         """Pairs of each pivot, ambiguity not removed: matching_source, key_value, left_id, right_id, rank."""
         return L.multi_pivot_match(
             self.left.remaining, self.right.remaining,
-            [type(p)(self.spec.norm(p.left), self.spec.norm(p.right), p.name) for p in self.spec.pivots],
+            [type(p)(self.spec.column(p.left), self.spec.column(p.right), p.name) for p in self.spec.pivots],
             self.left.order_col, self.left.main_id, self.right.order_col, self.right.main_id, self.spec.null_tokens)
 
     @cached_property

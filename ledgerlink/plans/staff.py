@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
-from ledgerlink.operators.prepare import ID_ROWS, lookup_conflicts as _lookup_conflicts, q
+from ledgerlink.operators.prepare import ID_ROWS, dealt_anew, lookup_conflicts as _lookup_conflicts, q
 from ledgerlink.plans.reconcile import Reconciliation, reconcile
 from ledgerlink.sources.export_files import snapshot_tag as file_snapshot_tag
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
@@ -156,10 +156,10 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     run = staff_run(spark, folder)
     kept = run.left.kept
     refs = kept.where(F.col("supervisor_id") != "").select("row_pos", "id", "supervisor_id")
-    misses = refs.join(kept.select(F.col("id").alias("supervisor_id")), "supervisor_id", "left_anti")
+    misses = refs.join(dealt_anew(kept.select(F.col("id").alias("supervisor_id"))), "supervisor_id", "left_anti")
     aside = (run.left.missing.select("id").unionByName(run.left.duplicates.select("id"))
              .distinct().select(F.col("id").alias("_aside_id")))
-    out = misses.join(aside, F.col("supervisor_id") == F.col("_aside_id"), "left")
+    out = misses.join(dealt_anew(aside), F.col("supervisor_id") == F.col("_aside_id"), "left")
     reason = F.when(F.col("_aside_id").isNotNull(), "set_aside").otherwise("absent")
     return out.select("row_pos", "id", "supervisor_id", reason.alias("reason"))
 

@@ -15,19 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BOM_HEX = "EFBBBF"
-# A separator outside double quotes: an even number of quotes follows it.
-_SPLIT_OUTSIDE_QUOTES = '{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A separator outside double quotes: an even number of quotes follows it.  The possessive
+# repeats run in a loop; plain ones recurse, and many quotes overflow the stack.
+_SPLIT_OUTSIDE_QUOTES = '{sep}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``file_name, line_no, raw`` (bytes), numbered from 1 per file.
 
-    Each file split is numbered on its own: per (file, split) line counts are
+    ``file_name`` includes the folders below ``path``, so equal names in two of them stay
+    apart; where ``path`` is a pattern, it is the whole path.  Each file split is numbered on its own: per (file, split) line counts are
     summed in order over the splits of each file - a table with one row per
     split - and joined back, so no task needs a whole file.
     """
     text = spark.read.format("text").load(path)
-    lines = text.select(F.col("_metadata.file_name").alias("file_name"),
+    below = F.regexp_replace(F.substring_index(F.col("_metadata.file_path"), path.rstrip("/") + "/", -1), "[^/]*$", "")
+    lines = text.select(F.concat(below, F.col("_metadata.file_name")).alias("file_name"),
                         F.col("_metadata.file_block_start").alias("_block"),
                         F.monotonically_increasing_id().alias("_seq"),
                         F.col("value").cast("binary").alias("raw"))
@@ -99,7 +102,7 @@ def data_lines(decoded: DataFrame, skip: int, sep: str = ",") -> DataFrame:
     """Non-blank lines after the header, with their fields unquoted and the field count."""
     body = decoded.where((F.col("line_no") > skip + 1) & ~is_blank(F.col("text")))
     fields = split_fields(F.col("text"), sep)
-    return body.select("file_name", "line_no", F.transform(fields, unquote).alias("fields"),
+    return body.select("file_name", "line_no", "text", F.transform(fields, unquote).alias("fields"),
                        F.size(fields).alias("n_fields"))
 
 
@@ -130,8 +133,8 @@ def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",") ->
     """Parse data lines by their file's header into (rows, quarantined).
 
     Values are text exactly as unquoted; a short line is padded with blanks;
-    a line with more fields than its header is quarantined with its file name
-    and line number.
+    a line with more fields than its header is quarantined with its file name,
+    line number and text.
     """
     hdr = headers(decoded, skip, sep).select("file_name", column_names(F.col("header")).alias("_names"))
     lines = data_lines(decoded, skip, sep).join(hdr, "file_name")
@@ -139,7 +142,7 @@ def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",") ->
     values = [F.coalesce(F.get(F.col("fields"), F.array_position(F.col("_names"), F.lit(n)).cast("int") - 1),
                          F.lit("")).alias(n) for n in names]
     rows = lines.where(~too_long).select("file_name", "line_no", *values)
-    quarantined = lines.where(too_long).select("file_name", "line_no", F.col("n_fields").cast("int").alias("fields"))
+    quarantined = lines.where(too_long).select("file_name", "line_no", F.col("n_fields").cast("int").alias("fields"), "text")
     return rows, quarantined
 
 

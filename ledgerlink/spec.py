@@ -126,20 +126,24 @@ class JobSpec:
             raise SpecError(f"unknown method {self.method!r}; only 'Basic' exists")
         if not self.pivots:
             raise SpecError("at least one pivot is required")
-        left_names = {f.name for f in resolve_side(self, "left")}
-        right_names = {f.name for f in resolve_side(self, "right")}
-        if self.norm(self.left.main_id) not in left_names:
+        left_columns = {f.column for f in resolve_side(self, "left")}
+        right_columns = {f.column for f in resolve_side(self, "right")}
+        if self.column(self.left.main_id) not in left_columns:
             raise SpecError(f"left main ID {self.left.main_id!r} is not mapped")
-        if self.norm(self.right.main_id) not in right_names:
+        if self.column(self.right.main_id) not in right_columns:
             raise SpecError(f"right main ID {self.right.main_id!r} is not mapped")
         for p in self.pivots:
-            if self.norm(p.left) not in left_names or self.norm(p.right) not in right_names:
+            if self.column(p.left) not in left_columns or self.column(p.right) not in right_columns:
                 raise SpecError(f"pivot {p} must use mapped columns")
         return self
 
     def norm(self, name: str) -> str:
         return name if self.case_sensitive else name.lower()
 
+    def column(self, name: str) -> str:
+        """The prepared column that a field name used in the job stands for."""
+        return column_name(self.norm(name.strip()))
+
     def side(self, which: str) -> SideSpec:
         return self.left if which == "left" else self.right
 
@@ -157,28 +161,34 @@ def column_name(mapping_name: str) -> str:
     return mapping_name.replace(".", "_").replace(" ", "_")
 
 
+def _mapped_name(spec: JobSpec, f: FieldPair, side: str) -> str:
+    return spec.norm((getattr(f, side) or "").strip())
+
+
 def resolve_mapping(spec: JobSpec) -> list[tuple[FieldPair, str, str]]:
     """Mapping names per row: blank cells become virtual fields, repeats get suffixes.
 
     Virtual fields are numbered over blank left cells in mapping order first,
     then blank right cells.  A name met again in the same column becomes
-    ``name.1``, ``name.2`` and so on.
+    ``name.1``, ``name.2`` and so on, passing over names that are mapped themselves.
     """
     rows = sorted(spec.mapping, key=lambda f: f.pos)
     names = {"left": [], "right": []}
     virtual = 0
     for side in ("left", "right"):
-        seen: dict[str, int] = {}
+        mapped = {_mapped_name(spec, f, side) for f in rows}
+        repeats: dict[str, int] = {}
         for f in rows:
-            raw = (getattr(f, side) or "").strip()
-            raw = spec.norm(raw)
+            raw = _mapped_name(spec, f, side)
             if raw == "":
                 virtual += 1
                 names[side].append(f"{VIRTUAL_PREFIX}{virtual}")
                 continue
-            k = seen.get(raw, 0)
-            seen[raw] = k + 1
-            names[side].append(raw if k == 0 else f"{raw}.{k}")
+            k = repeats.get(raw, 0)
+            while k and f"{raw}.{k}" in mapped:
+                k += 1
+            repeats[raw] = k + 1
+            names[side].append(f"{raw}.{k}" if k else raw)
     return [(f, names["left"][i], names["right"][i]) for i, f in enumerate(rows)]
 
 
@@ -188,8 +198,8 @@ def resolve_side(spec: JobSpec, side: str) -> list[SideField]:
     for f, left, right in resolve_mapping(spec):
         name = left if side == "left" else right
         virtual = name.startswith(VIRTUAL_PREFIX)
-        base = name.rsplit(".", 1)[0] if ("." in name and not virtual and name.rsplit(".", 1)[1].isdigit()) else name
-        out.append(SideField(f.pos, name, column_name(name), base, virtual, spec.norm((f.type or "").strip())))
+        source = name if virtual else _mapped_name(spec, f, side)
+        out.append(SideField(f.pos, name, column_name(name), source, virtual, spec.norm((f.type or "").strip())))
     return out
 
 

@@ -1,5 +1,7 @@
 """Raw export lines built here: encodings, preamble, quoting, short and long lines."""
 
+import os
+
 from ledgerlink.sources import export_files as X
 
 HEADER = b"ID,First Name,Mail Address"
@@ -46,9 +48,25 @@ def test_snapshot_tag(spark):
 
 
 def test_read_lines_numbers_each_file(spark, scratch):
-    import os
     for name, n in (("a.csv", 5), ("b.csv", 3)):
         with open(os.path.join(scratch, name), "wb") as f:
             f.write(b"\n".join(f"{name}-{i}".encode() for i in range(1, n + 1)) + b"\n")
     got = sorted((r["file_name"], r["line_no"], bytes(r["raw"]).decode()) for r in X.read_lines(spark, scratch).collect())
     assert got == sorted([("a.csv", i, f"a.csv-{i}") for i in range(1, 6)] + [("b.csv", i, f"b.csv-{i}") for i in range(1, 4)])
+
+
+def test_a_field_may_hold_thousands_of_quotes(spark):
+    quotes = b'""' * 10_000
+    decoded = X.decode_lines(lines_df(spark, {"many.csv": [HEADER, b'1,"a,' + quotes + b'",m', b"2,b,c,d"]}))
+    rows, quarantined = X.csv_rows(decoded, 0, X.header_layout(decoded, 0))
+    assert [tuple(r)[2:] for r in rows.collect()] == [("1", "a," + '"' * 10_000, "m")]
+    assert [(r["line_no"], r["text"]) for r in quarantined.collect()] == [(3, "2,b,c,d")]
+
+
+def test_equal_file_names_in_two_folders_stay_apart(spark, scratch):
+    for folder in ("y=1", "y=2"):
+        os.mkdir(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, "a.csv"), "w") as f:
+            f.write(f"{folder}\nsecond\n")
+    got = sorted((r["file_name"], r["line_no"], bytes(r["raw"]).decode()) for r in X.read_lines(spark, scratch).collect())
+    assert got == [("y=1/a.csv", 1, "y=1"), ("y=1/a.csv", 2, "second"), ("y=2/a.csv", 1, "y=2"), ("y=2/a.csv", 2, "second")]

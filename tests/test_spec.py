@@ -2,7 +2,8 @@
 
 import pytest
 
-from ledgerlink.spec import (FieldPair, JobSpec, Pivot, SideSpec, SpecError, check_spec_dict, resolve_mapping,
+from ledgerlink.plans.reconcile import reconcile
+from ledgerlink.spec import (FieldPair, JobSpec, Lookup, Pivot, SideSpec, SpecError, check_spec_dict, resolve_mapping,
                              resolve_side)
 
 
@@ -48,3 +49,28 @@ def test_job_is_rejected_before_the_exports_are_read(spark, scratch):
     for job in (bad_method, bad_pivots, bad_id):
         with pytest.raises(SpecError):
             run_job(spark, job, scratch, scratch + "/out")
+
+
+def test_a_clone_passes_over_a_mapped_name_with_a_number():
+    spec = spec_of([FieldPair(1, "a", "x"), FieldPair(2, "line", "y"), FieldPair(3, "line.1", "z"), FieldPair(4, "line", "w")])
+    assert [(f.column, f.source) for f in resolve_side(spec, "left")] == [
+        ("a", "a"), ("line", "line"), ("line_1", "line.1"), ("line_2", "line")]
+
+
+def test_field_names_may_hold_spaces_and_dots(spark):
+    # A made-up job: every configured name on the left holds a space, and one field a dot.
+    left = spark.createDataFrame(
+        [(1, "7", "A@x", "", "left", "p", "q"), (2, "7", "b@x", "8", "active", "r", "s"), (3, "8", "c@x", "7", "active", "t", "u")],
+        ["pos", "Employee ID", "mail address", "boss id", "job status", "line", "line.2"])
+    right = spark.createDataFrame([(1, "70", "b@x", "c@x", "active", "r", "s"), (2, "8", "c@x", "b@x", "active", "t", "-")],
+                                  ["pos", "emp id", "email", "boss mail", "state", "line", "line.2"])
+    names = [("Employee ID", "emp id"), ("mail address", "email"), ("boss id", "boss mail"), ("job status", "state"),
+             ("line", "line"), ("line.2", "line.2")]
+    spec = JobSpec(
+        mapping=tuple(FieldPair(i, a, b) for i, (a, b) in enumerate(names)),
+        left=SideSpec("pos", "Employee ID", lookup=Lookup("boss id", "mail address", "Employee ID"), priority=("job status", "active")),
+        right=SideSpec("pos", "emp id"), pivots=(Pivot("Employee ID", "emp id"), Pivot("mail address", "email"))).validate()
+    run = reconcile(left, right, spec, None, None)
+    assert sorted((r["left_id"], r["right_id"]) for r in run.crosswalk.collect()) == [("7", "70"), ("8", "8")]
+    assert {r["field"]: r["matched"] for r in run.metrics.collect()} == {
+        "employee id": 1, "mail address": 2, "boss id": 2, "job status": 2, "line": 2, "line.2": 1}
