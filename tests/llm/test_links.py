@@ -42,7 +42,7 @@ def test_pairs_from_other_groups_come_from_the_product(spark):
     """Without the neighbour passes the blocks of the product alone find every link."""
     sets = {1: range(0, 20), 2: range(1, 21), 3: range(3, 23), 4: range(100, 103)}
     rows = spark.createDataFrame([(k, k, len(v), np.array(v, np.uint64).tobytes()) for k, v in sets.items()], "key long, component long, n long, hashes binary")
-    found = overlap_join.product_pairs(overlap_join.set_cells(rows, 3), rows, 75).collect()
+    found = overlap_join.product_pairs(rows, 3, 75).collect()
     assert {(r.u, r.v) for r in found} == {(1, 2), (2, 3)}
 
 
