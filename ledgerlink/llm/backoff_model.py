@@ -1,17 +1,17 @@
 """Log probability of texts under a Katz word-pair model.
 
-A pair of neighbouring words seen at least twice in training keeps its count,
-discounted after Good and Turing.  What the discounts set free goes to all other
-successors of the first word, in proportion to their single-word probability, by
-a backoff weight that makes each word's successors sum to one.  Single words use
-counts plus one half, with one place for unknown words.
-
-Counts lie in tables partitioned by word.  Only two things are sent to every task:
-the words frequent enough to predict their successor, each with at least one in
-``CONTEXTS`` of all tokens and so at most that many, and their backoff weights.
-Other counts meet the texts in a shuffle: a slice of texts sends each block the
-tokens it is to look up, and gets back one sum per text.  Frequent words are dealt
-out together with the word before them, so none of them fills a block.
+Every pair of neighbouring words seen in training keeps its count, discounted
+after Good and Turing.  What the discounts set free goes to all other successors
+of the first word, in proportion to their single-word probability, by a backoff
+weight that makes each word's successors sum to one.  Single words use counts plus
+one half, with one place for unknown words.
+
+Counts and weights lie in tables partitioned by word and meet the texts in a
+shuffle: a slice of texts sends each block the words and pairs it is to look up,
+and gets back one sum per text.  The most frequent words, each with at least one in
+``LISTED`` of all tokens and so at most that many, are also sent to every task.  That
+saves looking them up, and lets their pairs be dealt out by both words, so that
+none of them fills a block; it does not change the result.
 """
 
 from __future__ import annotations
@@ -29,13 +29,18 @@ from ledgerlink.llm.shingles import mix, word_hashes
 from ledgerlink.llm.vocabulary import text_slices
 from ledgerlink.session import stage
 
-CONTEXTS = 1 << 16
+LISTED = 1 << 16
 #: Counts above this are not discounted.
 TRUSTED = 5
 SLICE_TOKENS = 800_000
-#: Stands for the end of a text among word hashes.
+#: Text whose words and pairs one block looks up, so that a task's work stays the same while the corpus grows.
+BLOCK_BYTES = 12_000_000
+#: Stand for the start and the end of a text among word hashes.
+START = np.uint64(0x5354415254)
 END = np.uint64(0x454E44)
-NO_CONTEXT = -1
+UNLISTED = -1
+#: Block of the weights that go to every task.
+EVERYWHERE = -1
 #: Stands for a null key inside arrays of integers.
 NO_KEY = -(1 << 63)
 CELL = "block long, words binary, contexts binary, values binary, slice long"
@@ -43,20 +48,19 @@ CELL = "block long, words binary, contexts binary, values binary, slice long"
 
 @dataclass(frozen=True)
 class Frequent:
-    """Hashes (sorted) and training counts of frequent words; the start of a text follows as the last context."""
+    """Hashes (sorted) and training counts of frequent words."""
 
     words: np.ndarray
     counts: np.ndarray
-    texts: int
     tokens: int
     distinct: int
 
     def place(self, words: np.ndarray) -> np.ndarray:
-        """Number of each word among the frequent ones, or NO_CONTEXT."""
+        """Number of each word among the frequent ones, or UNLISTED."""
         if not len(self.words):
-            return np.full(len(words), NO_CONTEXT, np.int32)
+            return np.full(len(words), UNLISTED, np.int32)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, NO_CONTEXT).astype(np.int32)
+        return np.where(self.words[at] == words, at, UNLISTED).astype(np.int32)
 
     @property
     def smoothed_total(self) -> float:
@@ -76,29 +80,36 @@ def token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def pair_entries(words: np.ndarray, sizes: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: number of its text, context before it, and its own number among frequent words."""
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    own = frequent.place(words)
-    before = np.r_[np.int32(NO_CONTEXT), own[:-1]]
-    before[np.cumsum(sizes) - sizes] = len(frequent.words)
-    return text, before, own
+def words_before(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    before = np.r_[START, words[:-1]]
+    before[np.cumsum(sizes) - sizes] = START
+    return before
 
 
-def blocks_of_words(words: np.ndarray, contexts: np.ndarray, own: np.ndarray, blocks: int) -> np.ndarray:
-    return (mix(words + np.where(own >= 0, contexts + 2, 0).astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+def pair_names(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(words + mix(before))
 
 
-def cells(block: np.ndarray, columns: list[np.ndarray], number: int) -> pa.RecordBatch:
+def home(words: np.ndarray, blocks: int) -> np.ndarray:
+    return (mix(words) % np.uint64(blocks)).astype(np.int64)
+
+
+def home_of_pairs(before: np.ndarray, words: np.ndarray, own: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of the second word; pairs that end in a frequent word are dealt out by both words."""
+    return home(words + np.where(own >= 0, before, np.uint64(0)), blocks)
+
+
+def cells(block: np.ndarray, columns: list[np.ndarray | None], number: int) -> pa.RecordBatch:
+    """One row per block with its part of each column; a column that is None stays empty."""
     order = np.argsort(block, kind="stable")
     full, first = np.unique(block[order], return_index=True)
     cuts = np.append(first, len(order)).tolist()
-    parts = [pa.array([c[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns]
+    parts = [pa.array([b"" if c is None else c[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns]
     return pa.RecordBatch.from_arrays([pa.array(full), *parts, pa.array(np.full(len(full), number))], ["block", "words", "contexts", "values", "slice"])
 
 
 def join_column(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.frombuffer(b"".join(filter(None, table.column(name).to_pylist())), kind)
 
 
 def sum_by(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -112,17 +123,17 @@ def sum_by(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray]
     return [k[first] for k in keys], np.add.reduceat(values[order], first)
 
 
-def find_frequent(texts: DataFrame, blocks: int) -> Frequent:
-    """Count all words; keep those that make up one in CONTEXTS of all tokens."""
+def find_frequent(texts: DataFrame, blocks: int, listed: int) -> Frequent:
+    """Count all words; list those that make up one in ``listed`` of all tokens."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sizes, words in token_slices(batches):
             found, counts = np.unique(words, return_counts=True)
-            yield cells((found % np.uint64(blocks)).astype(np.int64), [found, np.zeros(len(found), np.uint8), counts.astype(np.uint32)], len(sizes))
+            yield cells((found % np.uint64(blocks)).astype(np.int64), [found, None, counts.astype(np.uint32)], len(sizes))
 
     def count(table: pa.Table) -> pa.Table:
         (words,), counts = sum_by([join_column(table, "words", np.uint64)], join_column(table, "values", np.uint32).astype(np.int64))
         # All of a block's words that could reach the share, whatever the others hold.
-        keep = counts * CONTEXTS >= counts.sum()
+        keep = counts * listed >= counts.sum()
         return pa.table({"tokens": [int(counts.sum())], "distinct": [len(counts)], "words": [words[keep].tobytes()], "counts": [counts[keep].tobytes()]})
 
     counted = stage(texts.mapInArrow(emit, CELL).groupBy("block").applyInArrow(count, "tokens long, distinct long, words binary, counts binary"), name="word-counts")
@@ -131,41 +142,41 @@ def find_frequent(texts: DataFrame, blocks: int) -> Frequent:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, counts = (np.frombuffer(b"".join(batch.column(c).to_pylist()), t) for c, t in (("words", np.uint64), ("counts", np.int64)))
-            keep = counts * CONTEXTS >= total.tokens
+            keep = counts * listed >= total.tokens
             yield pa.RecordBatch.from_arrays([pa.array(words[keep].view(np.int64)), pa.array(counts[keep])], ["word", "n"])
 
-    chosen = counted.select("words", "counts").mapInArrow(choose, "word long, n long").toArrow()  # at most CONTEXTS rows
+    chosen = counted.select("words", "counts").mapInArrow(choose, "word long, n long").toArrow()  # at most so many rows
     words, counts = chosen.column("word").to_numpy().view(np.uint64), chosen.column("n").to_numpy()
     order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    return Frequent(words, counts, int(counts[words == END].sum()), total.tokens, total.distinct)
+    return Frequent(words[order], counts[order], total.tokens, total.distinct)
 
 
 def count_pairs(texts: DataFrame, frequent: Frequent, blocks: int) -> DataFrame:
-    """The stored model: per block, words with their context (or none) and training count; pairs seen once are only counted."""
+    """Per block, all pairs (sorted by second word) with their training counts, and how many were seen 0, 1, ... times."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (_, sizes, words) in enumerate(token_slices(batches)):
-            _, before, own = pair_entries(words, sizes, frequent)
-            needed = (own < 0) | (before >= 0)
-            (before, own, words), counts = sum_by([before[needed], own[needed], words[needed]], np.ones(int(needed.sum()), np.int64))
-            yield cells(blocks_of_words(words, before, own, blocks), [words, before, counts.astype(np.uint32)], number)
+            (before, words), counts = sum_by([words_before(words, sizes), words], np.ones(len(words), np.int64))
+            yield cells(home_of_pairs(before, words, frequent.place(words), blocks), [words, before, counts.astype(np.uint32)], number)
 
     def count(table: pa.Table) -> pa.Table:
-        (before, words), counts = sum_by([join_column(table, "contexts", np.int32), join_column(table, "words", np.uint64)],
+        (before, words), counts = sum_by([join_column(table, "contexts", np.uint64), join_column(table, "words", np.uint64)],
                                          join_column(table, "values", np.uint32).astype(np.int64))
-        own = frequent.place(words)
-        (rare,), alone = sum_by([words[own < 0]], counts[own < 0])
-        pairs = before >= 0
-        keep = pairs & (counts > 1)
-        single = np.where(own[keep] >= 0, frequent.counts[np.maximum(own[keep], 0)] if len(frequent.counts) else 0, 0)
-        if len(rare):
-            single = np.where(own[keep] >= 0, single, alone[np.minimum(np.searchsorted(rare, words[keep]), len(rare) - 1)])
-        return pa.table({"block": table.column("block")[:1], "words": [np.r_[rare, words[keep]].tobytes()],
-                         "contexts": [np.r_[np.full(len(rare), NO_CONTEXT, np.int32), before[keep]].astype(np.int32).tobytes()],
-                         "counts": [np.r_[alone, counts[keep]].tobytes()], "single": [np.r_[alone, single].tobytes()], "once": [int((pairs & (counts == 1)).sum())]})
+        times = np.bincount(np.minimum(counts, TRUSTED + 1), minlength=TRUSTED + 2)
+        return pa.table({"block": table.column("block")[:1], "words": [words.tobytes()], "contexts": [before.tobytes()],
+                         "counts": [counts.tobytes()], "times": pa.array([times.tolist()], pa.list_(pa.int64()))})
 
     return stage(texts.mapInArrow(emit, CELL).groupBy("block").applyInArrow(
-        count, "block long, words binary, contexts binary, counts binary, single binary, once long"), name="pair-counts")
+        count, "block long, words binary, contexts binary, counts binary, times array<long>"), name="pair-counts")
+
+
+def second_words(words: np.ndarray, counts: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct second words of a block's pairs, their training counts and numbers of pairs.  A rare word's pairs all lie in one block."""
+    if not len(words):
+        return words, counts, counts
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    own = frequent.place(words[first])
+    totals = np.where(own >= 0, np.append(frequent.counts, 0)[own], np.add.reduceat(counts, first))
+    return words[first], totals, np.diff(np.append(first, len(words)))
 
 
 def good_turing(times: np.ndarray) -> np.ndarray:
@@ -180,87 +191,118 @@ def good_turing(times: np.ndarray) -> np.ndarray:
     return out
 
 
-def backoff_weights(model: DataFrame, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
-    """Good-Turing factors, and each context's weight: what its pairs leave, over what their second words leave."""
+def backoff_weights(pairs: DataFrame, frequent: Frequent, factors: np.ndarray, blocks: int) -> DataFrame:
+    """Logarithm of each context's weight (what its pairs leave, over what their second words leave), and its training count.
+
+    Each block gets the contexts of its pairs and those at home there; frequent ones go to ``EVERYWHERE``.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            context, counts, single = (np.frombuffer(b"".join(batch.column(c).to_pylist()), t) for c, t in
-                                       (("contexts", np.int32), ("counts", np.int64), ("single", np.int64)))
-            pairs = context >= 0
-            level = np.minimum(counts[pairs], TRUSTED + 1)
-            rows = np.stack([np.ones(len(level), np.int64), counts[pairs], single[pairs]], axis=1)
-            (level, context), _ = (keys := sum_by([level, context[pairs].astype(np.int64)], rows[:, 0]))
-            sums = [keys[1], *(sum_by([np.minimum(counts[pairs], TRUSTED + 1), np.frombuffer(b"".join(batch.column("contexts").to_pylist()), np.int32)[pairs].astype(np.int64)], rows[:, k])[1] for k in (1, 2))]
-            once = sum(batch.column("once").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(context, -1)), pa.array(np.append(level, 1)), *(
-                pa.array(np.append(s, once if not k else 0)) for k, s in enumerate(sums))], ["context", "level", "pairs", "total", "single"])
-
-    sums = model.select("contexts", "counts", "single", "once").mapInArrow(add, "context long, level long, pairs long, total long, single long")
-    got = sums.groupBy("context", "level").agg(*(F.sum(c).alias(c) for c in ("pairs", "total", "single"))).toArrow()  # a few rows per context
-    context, level, pairs, total, single = (got.column(c).to_numpy() for c in ("context", "level", "pairs", "total", "single"))
-    factors = good_turing(np.bincount(level, pairs, TRUSTED + 2))
-    own = context >= 0
-    seen = np.append(frequent.counts, frequent.texts) + 1.0
-    taken = np.bincount(context[own], total[own] * factors[level[own]], len(seen)) / seen
-    lower = np.bincount(context[own], single[own] + 0.5 * pairs[own], len(seen)) / frequent.smoothed_total
-    return factors, (1 - taken) / (1 - lower)
-
-
-def score_slices(texts: DataFrame, model: DataFrame, frequent: Frequent, factors: np.ndarray, weights: np.ndarray, blocks: int) -> DataFrame:
-    """``key, n_tokens, n_known, base, score``; the two sums still lack the share that all tokens have in common."""
-    shift, seen = np.log10(weights), np.append(frequent.counts, frequent.texts) + 1.0
+            for row in batch.to_pylist():
+                words, before, counts = (np.frombuffer(row[c], t) for c, t in (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64)))
+                _, totals, sizes = second_words(words, counts, frequent)
+                parts = np.stack([counts, counts * factors[np.minimum(counts, TRUSTED + 1)], np.repeat(totals, sizes) + 0.5], axis=1)
+                (context,), sums = sum_by([before], parts)
+                yield cells(home(context, blocks), [context, None, sums], row["block"])
+
+    def weigh(table: pa.Table) -> pa.Table:
+        own_block = table.column("block")[0].as_py()
+        (context,), sums = sum_by([join_column(table, "words", np.uint64)], join_column(table, "values", np.float64).reshape(-1, 3))
+        seen, taken, lower = sums.T
+        shift = np.log10((1 - taken / (seen + 1)) / (1 - lower / frequent.smoothed_total))
+        listed = (frequent.place(context) >= 0) | (context == START)
+        out = [(EVERYWHERE, np.flatnonzero(listed)), (own_block, np.flatnonzero(~listed))]
+        for block, words in zip(table.column("slice").to_pylist(), table.column("words").to_pylist()):
+            if block != own_block:
+                at = np.searchsorted(context, np.frombuffer(words, np.uint64))
+                out.append((block, at[~listed[at]]))
+        out = [(block, at) for block, at in out if len(at)]
+        return pa.table({"block": pa.array([block for block, _ in out], pa.int64()), **{name: pa.array([c[at].tobytes() for _, at in out], pa.binary()) for name, c in (
+            ("context", context), ("shift", shift), ("seen", seen.astype(np.int64)))}})
+
+    return stage(pairs.select("block", "words", "contexts", "counts").mapInArrow(add, CELL).groupBy("block").applyInArrow(
+        weigh, "block long, context binary, shift binary, seen binary"), name="weights")
+
+
+def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequent: Frequent, factors: np.ndarray, blocks: int) -> DataFrame:
+    """``key, n_tokens, n_known, base, score``."""
     common = np.log10(frequent.smoothed_total) if frequent.tokens else 0.0
 
+    def read_weights(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        context, shift, seen = (join_column(table, c, t) for c, t in (("context", np.uint64), ("shift", np.float64), ("seen", np.int64)))
+        order = np.argsort(context)
+        return context[order], shift[order], seen[order]
+
+    def find(sought: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the values are among the known (sorted) ones, and where those are."""
+        if not len(known):
+            return np.zeros(len(sought), bool), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(known, sought), len(known) - 1)
+        hit = known[at] == sought
+        return hit, at[hit]
+
+    everywhere = read_weights(weights.where(F.col("block") == EVERYWHERE).toArrow())  # frequent words and the start
+    listed_shift = np.zeros(len(frequent.words))
+    hit, at = find(frequent.words, everywhere[0])
+    listed_shift[hit] = everywhere[1][at]
+    start_shift = float(everywhere[1][everywhere[0] == START].sum())
+    # What a frequent word adds to a text's sums; the last place is for the others, which are looked up.
+    listed_base = np.append(np.log10(frequent.counts + 0.5), 0.0)
+    listed_score = listed_base + np.append(listed_shift, 0.0)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for turn, (keys, sizes, words) in enumerate(token_slices(batches)):
             number = (part << 24) + turn
-            text, before, own = pair_entries(words, sizes, frequent)
-            single = np.where(own >= 0, np.log10((frequent.counts if len(frequent.counts) else np.zeros(1))[np.maximum(own, 0)] + 0.5), 0.0)
-            base = np.bincount(text, single, len(sizes)) - sizes * common
-            back = np.bincount(text, np.where(before >= 0, shift[np.maximum(before, 0)], 0.0), len(sizes))
+            text, before, own = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), words_before(words, sizes), frequent.place(words)
+            base, score = (np.bincount(text, v[own], len(sizes)) - sizes * common for v in (listed_base, listed_score))
             known = np.bincount(text[own >= 0], minlength=len(sizes))
             yield pa.RecordBatch.from_arrays([pa.array([-1 - number]), *(pa.array([a.tobytes()], pa.binary()) for a in (
-                keys.astype(np.int64), np.r_[sizes, known].astype(np.int64), np.r_[base, base + back])), pa.array([number])], ["block", "words", "contexts", "values", "slice"])
-            needed = np.flatnonzero((own < 0) | (before >= 0))
-            needed = needed[np.lexsort((before[needed], words[needed]))]
-            yield cells(blocks_of_words(words[needed], before[needed], own[needed], blocks), [words[needed], before[needed], text[needed].astype(np.uint32)], number)
+                keys.astype(np.int64), np.r_[sizes, known].astype(np.int64), np.r_[base, score + start_shift])), pa.array([number])], ["block", "words", "contexts", "values", "slice"])
+            rare = own < 0
+            if rare.any():
+                yield cells(home(words[rare], blocks), [words[rare], None, text[rare]], number)
+            if frequent.tokens:
+                yield cells(home_of_pairs(before, words, own, blocks), [None, pair_names(before, words), text], number)
 
-    def look_up(table: pa.Table, stored: pa.Table) -> pa.Table:
-        empty = {"slice": pa.array([], pa.int64()), **{c: pa.array([], pa.binary()) for c in ("keys", "counts", "sums")}}
+    def answer(table: pa.Table, stored: pa.Table) -> pa.Table:
+        kinds = {"slice": pa.int64(), "keys": pa.binary(), "counts": pa.binary(), "sums": pa.binary(), "head": pa.bool_()}
         if not table.num_rows:
-            return pa.table(empty)
+            return pa.table({c: pa.array([], t) for c, t in kinds.items()})
         if table.column("block")[0].as_py() < 0:
-            return pa.table({"slice": table.column("slice"), "keys": table.column("words"), "counts": table.column("contexts"), "sums": table.column("values")})
-        word, context, count, single = (join_column(stored, c, t) for c, t in (("words", np.uint64), ("contexts", np.int32), ("counts", np.int64), ("single", np.int64)))
-        name = lambda w, c: mix(w + mix((c + 2).astype(np.uint64)))
-        stored_names = name(word, context)
-        order = np.argsort(stored_names)
-        stored_names = np.append(stored_names[order], np.uint64(0))
-
-        def find(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = np.searchsorted(stored_names[:-1], names)
-            hit = stored_names[at] == names
-            hit &= at < len(order)
-            return hit, order[at[hit]]
-
+            return pa.table({"slice": table.column("slice"), "keys": table.column("words"), "counts": table.column("contexts"), "sums": table.column("values"),
+                             "head": pa.array([True] * table.num_rows)})
+        words, before, counts = (join_column(stored, c, t) for c, t in (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64)))
+        distinct, totals, sizes = second_words(words, counts, frequent)
+        rare = frequent.place(distinct) < 0
+        word_base = np.log10(totals + 0.5)
+        shift, seen = np.zeros(len(words)), np.zeros(len(words), np.int64)
+        word_score, own_weights = word_base.copy(), read_weights(stored)
+        for context, s, n in (everywhere, own_weights):
+            hit, at = find(before, context)
+            shift[hit], seen[hit] = s[at], n[at]
+        hit, at = find(distinct, own_weights[0])
+        word_score[hit] += own_weights[1][at]
+        distinct, word_base, word_score = distinct[rare], word_base[rare], word_score[rare]
+        gain = np.log10(factors[np.minimum(counts, TRUSTED + 1)] * counts / (seen + 1.0)) - shift - np.repeat(np.log10(totals + 0.5), sizes) + common
+        names = pair_names(before, words)
+        order = np.argsort(names)
+        names, gain = names[order], gain[order]
         out = []
-        for number, words, contexts, texts_ in zip(*(table.column(c).to_pylist() for c in ("slice", "words", "contexts", "values"))):
-            w, c, text = np.frombuffer(words, np.uint64), np.frombuffer(contexts, np.int32), np.frombuffer(texts_, np.uint32)
-            rare = frequent.place(w) < 0
-            hit, at = find(name(w, np.full(len(w), NO_CONTEXT, np.int32)))
-            base, known = np.where(rare, np.log10(0.5), 0.0), rare & hit
-            base[hit] = np.log10(count[at] + 0.5)
-            gain = base.copy()
-            pairs = np.flatnonzero(c >= 0)
-            hit, at = find(name(w[pairs], c[pairs]))
-            hit = pairs[hit]
-            pair = np.log10(factors[np.minimum(count[at], TRUSTED + 1)] * count[at] / seen[c[hit]])
-            gain[hit] += pair - shift[c[hit]] - np.log10(single[at] + 0.5) + common
-            ids, place = np.unique(text, return_inverse=True)
-            sums = [np.bincount(place, v, len(ids)) for v in (base, gain)]
-            out.append((number, ids.astype(np.int64).tobytes(), np.bincount(place, known, len(ids)).astype(np.int64).tobytes(), np.concatenate(sums).tobytes()))
-        return pa.table(dict(zip(empty, map(list, zip(*out)))), schema=pa.table(empty).schema)
+        for number, asked, asked_pairs, texts_ in zip(*(table.column(c).to_pylist() for c in ("slice", "words", "contexts", "values"))):
+            text = np.frombuffer(texts_, np.uint32)
+            first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+            base, score, known = np.zeros(len(text)), np.zeros(len(text)), np.zeros(len(text), np.int64)
+            if asked:
+                hit, at = find(np.frombuffer(asked, np.uint64), distinct)
+                base[:] = score[:] = np.log10(0.5)
+                base[hit], score[hit], known[hit] = word_base[at], word_score[at], 1
+            else:
+                hit, at = find(np.frombuffer(asked_pairs, np.uint64), names)
+                score[hit] = gain[at]
+            base, score, known = (np.add.reduceat(v, first) for v in (base, score, known))
+            out.append((number, text[first].astype(np.int64).tobytes(), known.tobytes(), np.r_[base, score].tobytes(), False))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds.values())], names=list(kinds))
 
     def gather(table: pa.Table) -> pa.Table:
         rows = table.select(["keys", "counts", "sums", "head"]).to_pylist()
@@ -277,32 +319,30 @@ def score_slices(texts: DataFrame, model: DataFrame, frequent: Frequent, factors
                 score[ids] += more[1]
         return pa.table({"key": keys, "n_tokens": n, "n_known": known, "base": base, "score": score})
 
-    asked = texts.mapInArrow(emit, CELL)
-
-    def answer(table: pa.Table, stored: pa.Table) -> pa.Table:
-        found = look_up(table, stored)
-        head = bool(table.num_rows) and table.column("block")[0].as_py() < 0
-        return found.append_column("head", pa.array([head] * found.num_rows, pa.bool_()))
-
-    answers = asked.groupBy("block").cogroup(model.drop("once").groupBy("block")).applyInArrow(
+    stored = pairs.drop("times").unionByName(weights.where(F.col("block") != EVERYWHERE), allowMissingColumns=True)
+    answers = texts.mapInArrow(emit, CELL).groupBy("block").cogroup(stored.groupBy("block")).applyInArrow(
         answer, "slice long, keys binary, counts binary, sums binary, head boolean")
     return answers.groupBy("slice").applyInArrow(gather, "key long, n_tokens long, n_known long, base double, score double")
 
 
-def score_texts(df: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(df: DataFrame, training: Column, key: str = "doc_id", text: str = "text", listed: int = LISTED) -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, base_score, score`` for every row, learnt from the rows where ``training`` holds.
 
     Keys are integers.  A null or empty text consists of its end alone.  Rows that
     repeat are each scored, and each counted in training.  Without training rows
-    every token is unknown.  An empty table gives no rows.
+    every token is unknown.  An empty table gives no rows.  ``listed`` changes the
+    work of the tasks, not the result.
     """
-    blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = df.agg(F.coalesce(F.sum(F.octet_length(F.col(text))), F.lit(0))).first()[0]
+    blocks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES)
     columns = [F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text")]
     learn = df.where(training).select(*columns)
-    frequent = find_frequent(learn, blocks)
-    model = count_pairs(learn, frequent, blocks)
-    factors, weights = backoff_weights(model, frequent)
-    scored = score_slices(df.select(*columns), model, frequent, factors, weights, blocks)
+    frequent = find_frequent(learn, blocks, listed)
+    pairs = count_pairs(learn, frequent, blocks)
+    times = pairs.agg(*(F.coalesce(F.sum(F.col("times")[i]), F.lit(0)) for i in range(TRUSTED + 2))).first()
+    factors = good_turing(np.array(times))
+    weights = backoff_weights(pairs, frequent, factors, blocks)
+    scored = score_slices(df.select(*columns), pairs, weights, frequent, factors, blocks)
     return scored.select(F.nullif("key", F.lit(NO_KEY)).alias(key), "n_tokens", "n_known", F.lit(frequent.tokens).cast("long").alias("train_tokens"),
                          F.col("base").alias("base_score"), "score")
 
