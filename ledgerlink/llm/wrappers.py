@@ -34,41 +34,48 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcru
                         "footer header menu nav navbar navigation newsletter notice popup promo promotion related search share sharing "
                         "sidebar social sponsor sponsored subscribe toolbar".split())
 MAIN = frozenset(["article", "main"])
+#: Elements whose class, id and role say nothing about the place of their text.
+NEVER_ASIDE = MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Longest group of tokens that is looked for in repetition.
 LONGEST_GROUP = 12
 PARTS = 32
 
 
-def is_aside(tag: str, attributes: str) -> bool:
-    names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    return tag in ASIDE or bool(names & ASIDE_NAMES)
+def named_aside(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role names a part beside the article.  All words of the name must do so: ``search-engines`` is a topic."""
+    if tag in NEVER_ASIDE:
+        return False
+    names = (n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split())
+    return any(words and words <= ASIDE_NAMES for words in ({w for w in re.split("[_-]+", n) if w} for n in names))
 
 
 def read_page(page: str) -> tuple[list[str], list[str]]:
     """Structure tokens of a page, and its texts: one for each ``#`` token.
 
     Text beside the article (menus, adverts, forms, comments) gives the token ``~``.
+    An element that holds the article is not beside it, whatever its name.
     """
     tokens: list[str] = []
-    texts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []  # name, whether it stands beside the article
+    blocks: list[tuple[int, str, list[int]]] = []  # place among tokens, text, elements around it that may stand beside the article
+    open_tags: list[tuple[str, int | None]] = []  # name, and number if it may stand beside the article
+    around: set[int] = set()  # numbers of elements that hold the article
+    number = 0
     held: list[str] = []
 
     def close_block() -> None:
         text = " ".join(markup.unescape("".join(held)).split())
         held.clear()
         if text:
-            aside = any(a for _, a in open_tags)
-            tokens.append("~" if aside else "#")
-            if not aside:
-                texts.append(text)
+            blocks.append((len(tokens), text, [n for _, n in open_tags if n is not None]))
+            tokens.append("#")
 
     for m in TOKEN.finditer(page):
         if m[5]:
             held.append(m[5])
         elif m[3]:
             tag, ends = m[3].lower(), bool(m[2])
-            aside = not ends and is_aside(tag, m[4])
+            named = not ends and tag not in ASIDE and named_aside(tag, m[4])
+            aside = not ends and (tag in ASIDE or named)
             if tag in INLINE and not aside and not (ends and any(t == tag for t, _ in open_tags[-1:])):
                 continue
             if tag == "br":
@@ -86,11 +93,20 @@ def read_page(page: str) -> tuple[list[str], list[str]]:
             else:
                 while open_tags and open_tags[-1][0] in LEAVES and tag in LEAVES and not (open_tags[-1][0], tag) in (("tr", "td"), ("tr", "th"), ("li", "p"), ("blockquote", "p"), ("td", "p"), ("dd", "p")):
                     open_tags.pop()
-                open_tags.append((tag, aside))
+                if tag == "main" or tag == "article" and not MAIN.intersection(tokens):  # later ones may be comments or links to other pages
+                    around.update(n for _, n in open_tags if n is not None and n > 0)
+                number += 1
+                open_tags.append((tag, (number if named else -number) if aside else None))  # names can be overruled, tags cannot
                 tokens.append(tag)
         elif m[1] and m[1].lower() not in ("noscript", "template"):
             continue
     close_block()
+    texts = []
+    for at, text, beside in blocks:
+        if around.issuperset(beside):
+            texts.append(text)
+        else:
+            tokens[at] = "~"
     return tokens, texts
 
 
