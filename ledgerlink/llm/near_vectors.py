@@ -3,8 +3,9 @@
 The signs of a vector's products with random directions form a bit string.  Near
 vectors share most bits, so in the order of these strings they stand close.  One
 pass sorts all vectors by label and string and compares each with its neighbours;
-further passes use other directions, as many as keep the share of missed pairs
-constant while the table grows.  Pairs found are verified by their cosine and
+further passes use other directions.  Vectors that have much in common also share
+most bits, so how often partners meet is measured with planted ones, and there are
+as many passes as keep the share of missed pairs constant.  Pairs found are verified by their cosine and
 united across passes.  Within each group so formed, all pairs are then compared,
 so that the number of links of a vector is exact there.
 """
@@ -26,16 +27,17 @@ SIMILAR = 0.98
 NEIGHBOURS = 32
 #: Share of pairs at the threshold that all passes together may miss.
 MISSED = 0.001
+#: Planted partners, and passes tried with them.
+PLANTED = 4000
+TRIALS = 2
 #: Rows of a group compared at once.
 BLOCK_ROWS = 2048
 ROW = "key long, label string, vector array<double>"
 
 
-def passes_for(rows: int, similar: float, neighbours: int, missed: float = MISSED) -> int:
-    """Passes after which a pair at the threshold has stood among neighbours with probability ``1 - missed``."""
-    same_bit = 1 - math.acos(similar) / math.pi
-    met = same_bit ** max(1.0, math.log2(max(rows, 1) / neighbours) if rows > neighbours else 1.0)
-    return max(2, math.ceil(math.log(missed) / math.log(1 - met)))
+def passes_for(met: float, missed: float = MISSED) -> int:
+    """Passes after which a pair that meets in one pass with probability ``met`` has met with probability ``1 - missed``."""
+    return 2 if met >= 1 else max(2, math.ceil(math.log(missed) / math.log(1 - met)))
 
 
 def matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +101,38 @@ def neighbour_links(vectors: DataFrame, turn: int, similar: float, neighbours: i
     return ordered.mapInArrow(compare, "u long, v long")
 
 
+def share_met(vectors: DataFrame, similar: float, neighbours: int) -> float:
+    """How often one pass links a vector of the largest label with a partner just above the threshold, planted for the purpose."""
+    largest = vectors.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    if largest is None or largest["count"] <= neighbours:
+        return 1.0
+    own = vectors.where(F.col("label") == largest["label"])
+    number = F.xxhash64("key").bitwiseAND(F.lit((1 << 63) - 1))
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, sizes = matrix(batch.column("vector"))
+                keys = batch.column("key").to_numpy()
+                aside = np.random.default_rng(int(keys[0])).standard_normal(x.shape) * (np.arange(x.shape[1]) < sizes[:, None])
+                aside -= np.einsum("ij,ij->i", aside, x)[:, None] * x
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+                near = min(1.0, similar + 1e-6)
+                partners = near * x + math.sqrt(1 - near * near) * aside
+                yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array([p[:n] for p, n in zip(partners, sizes)], pa.list_(pa.float64()))],
+                                                 ["key", "label", "vector"])
+
+    chosen = own.select(number.alias("key"), "label", "vector").where(F.pmod("key", F.lit(largest["count"])) < PLANTED)
+    partners = stage(chosen.mapInArrow(plant, ROW), name="partners")  # their keys are not negative, all others are
+    both = own.select((-1 - number).alias("key"), "label", "vector").unionByName(partners)
+    met = None
+    for turn in range(TRIALS):
+        found = neighbour_links(both, turn, similar, neighbours).select(F.explode(F.array("u", "v")).alias("key")).where("key >= 0").distinct()
+        met = found if met is None else met.unionByName(found)
+    tried = TRIALS * partners.count()
+    return max(met.count(), 1) / tried if tried else 1.0
+
+
 def count_links(vectors: DataFrame, groups: DataFrame, similar: float, rows: int = BLOCK_ROWS) -> DataFrame:
     """``key, n_links`` within each group.  Large groups are cut into parts, and each pair of parts is a task's work."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -145,7 +179,7 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     least = usable(source).groupBy("key").agg(F.min(F.struct("label", "vector")).alias("v")).select("key", "v.label", "v.vector")
     vectors = stage(least, name="vectors")
     links = None
-    for turn in range(passes_for(vectors.count(), similar, neighbours)):
+    for turn in range(passes_for(share_met(vectors, similar, neighbours))):
         found = neighbour_links(vectors, turn, similar, neighbours)
         links = found if links is None else links.unionByName(found)
     groups = stage(connected_components(stage(links, name="links")), name="groups").withColumnRenamed("node", "key")

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlink.llm import code_search, near_vectors, overlap_join
@@ -61,6 +62,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert found == {**{i: (int(close[i].sum()), group[i], group[i] == i) for i in range(240)}, **{r[0]: (0, r[0], True) for r in odd}}
 
 
+def test_near_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((8000, 64))
+    x = np.sqrt(0.1) * x / np.linalg.norm(x, axis=1)[:, None]
+    x[:, 0] += np.sqrt(0.9)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.standard_normal((400, 64))
+    aside -= (aside * x[:400]).sum(axis=1)[:, None] * x[:400]
+    partners = 0.981 * x[:400] + np.sqrt(1 - 0.981 ** 2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(8400), "embedding": [*x, *partners], "label": np.ones(8400, np.int64)}))
+    group = {r.vec_id: r.component_id for r in near_vectors.link_vectors(table).collect()}
+    assert sum(group[8000 + i] == group[i] for i in range(400)) >= 398
+
+
 @pytest.mark.parametrize("nearest", [1, 7])
 def test_code_search_equals_brute_force(spark, nearest):
     rng = np.random.default_rng(4)
