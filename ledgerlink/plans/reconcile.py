@@ -368,6 +368,14 @@ class Reconciliation:
         self._persisted.clear()
 
 
+def write_set_aside(run: Reconciliation, root: str, sides: tuple[str, ...] = ("left", "right")) -> None:
+    """Write the rows set aside for a missing or repeated main ID, a table for each reason and side under ``root``."""
+    for which in sides:
+        side = run.left if which == "left" else run.right
+        side.missing.write.mode("overwrite").parquet(f"{root}/missing_ids_{which}")
+        side.duplicates.drop(ID_ROWS).write.mode("overwrite").parquet(f"{root}/duplicate_ids_{which}")
+
+
 def reconcile(left_raw: DataFrame, right_raw: DataFrame, spec: JobSpec, left_recode: DataFrame | None = None,
               right_recode: DataFrame | None = None, staged: bool = True) -> Reconciliation:
     """Prepare both sides and link them; every report table is a lazy property.

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, dealt_anew, lookup_conflicts as _lookup_conflicts, q
-from ledgerlink.plans.reconcile import Reconciliation, reconcile
+from ledgerlink.plans.reconcile import Reconciliation, reconcile, write_set_aside
 from ledgerlink.sources.export_files import snapshot_tag as file_snapshot_tag
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
-from ledgerlink.session import stage
+from ledgerlink.session import new_run_dir, stage
 from ledgerlink.spec import FieldPair, JobSpec, Lookup, Pivot, SideSpec, SqlRule, resolve_mapping, resolve_side
 
 LEFT_TABLE = "hr_legacy"
@@ -91,14 +91,22 @@ def _side(run: Reconciliation, which: str):
 # ----- preparation ---------------------------------------------------------
 
 def prepare_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean legacy rows: one per remaining row, with every mapped column."""
+    """Clean legacy rows: one per remaining row, with every mapped column.
+
+    Rows with a missing or repeated main ID are written to tables of their own.
+    """
     run = staff_run(spark, folder)
+    write_set_aside(run, new_run_dir(spark, "legacy_set_aside"), ("left",))
     return run.left.remaining.select(*[q(c) for c in run.left.out_columns])
 
 
 def prepare_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean new-system rows: one per remaining row, with every mapped column."""
+    """Clean new-system rows: one per remaining row, with every mapped column.
+
+    Rows with a missing or repeated main ID are written to tables of their own.
+    """
     run = staff_run(spark, folder)
+    write_set_aside(run, new_run_dir(spark, "target_set_aside"), ("right",))
     return run.right.remaining.select(*[q(c) for c in run.right.out_columns])
 
 
