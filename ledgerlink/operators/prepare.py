@@ -146,7 +146,7 @@ def project_mapped(df: DataFrame, fields: list[SideField], keep: tuple[str, ...]
 def normalize_dates(df: DataFrame, fields: list[SideField], fmt: str, case_sensitive: bool = False) -> DataFrame:
     """Date fields as ``yyyy-MM-dd`` text, by the side's format and the fallback."""
     formats = {f.column: fmt for f in fields if f.type == "date" and not f.virtual and f.column in df.columns}
-    return normalize_date_columns(df, formats, case_sensitive)
+    return normalize_date_columns(df, formats)
 
 
 def collapse_rows(df: DataFrame, order_col: str) -> DataFrame:

@@ -29,11 +29,11 @@ l2 AS (
     mail_address, supervisor_id,
     rtrim(regexp_replace(card_number, '(.{4})', '\1 ', 'g'), ' ') AS card_number,
     CASE WHEN birth_date = '' THEN ''
-      WHEN regexp_matches(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
+      WHEN regexp_matches(birth_date, '^(\d{4}/\d{1,2}/\d{1,2}|\d{4}-\d{1,2}-\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
       THEN strftime(try_strptime(regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(birth_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d'), '%Y-%m-%d') ELSE split_part(birth_date, ' ', 1) END AS birth_date,
     phone, gender, status, marital_status, city,
     CASE WHEN hire_date = '' THEN ''
-      WHEN regexp_matches(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
+      WHEN regexp_matches(hire_date, '^(\d{4}/\d{1,2}/\d{1,2}|\d{4}-\d{1,2}-\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
       THEN strftime(try_strptime(regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d'), '%Y-%m-%d') ELSE split_part(hire_date, ' ', 1) END AS hire_date,
     salary, mail_address AS mail_address_1, office, '' AS virtual_field_1
   FROM l1
@@ -93,13 +93,13 @@ r2 AS (
     CASE WHEN birthdate = '' THEN ''
       WHEN regexp_matches(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$') AND try_strptime(regexp_extract(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 3) || '-' || CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 2)) AS VARCHAR) || '-' || regexp_extract(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 1), '%Y-%m-%d') IS NOT NULL
       THEN strftime(try_strptime(regexp_extract(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 3) || '-' || CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 2)) AS VARCHAR) || '-' || regexp_extract(birthdate, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 1), '%Y-%m-%d'), '%Y-%m-%d')
-      WHEN regexp_matches(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
+      WHEN regexp_matches(birthdate, '^(\d{4}/\d{1,2}/\d{1,2}|\d{4}-\d{1,2}-\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
       THEN strftime(try_strptime(regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(birthdate, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d'), '%Y-%m-%d') ELSE split_part(birthdate, ' ', 1) END AS birthdate,
     phone_number, employee_status, matrimony, city_of_birth,
     CASE WHEN hire_date = '' THEN ''
       WHEN regexp_matches(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$') AND try_strptime(regexp_extract(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 3) || '-' || CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 2)) AS VARCHAR) || '-' || regexp_extract(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 1), '%Y-%m-%d') IS NOT NULL
       THEN strftime(try_strptime(regexp_extract(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 3) || '-' || CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 2)) AS VARCHAR) || '-' || regexp_extract(hire_date, '^(\d{1,2})-([a-z]{3})-(\d{4})$', 1), '%Y-%m-%d'), '%Y-%m-%d')
-      WHEN regexp_matches(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
+      WHEN regexp_matches(hire_date, '^(\d{4}/\d{1,2}/\d{1,2}|\d{4}-\d{1,2}-\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$') AND try_strptime(regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d') IS NOT NULL
       THEN strftime(try_strptime(regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 1) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 2) || '-' || regexp_extract(hire_date, '^(\d{4})[/-](\d{1,2})[/-](\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$', 3), '%Y-%m-%d'), '%Y-%m-%d') ELSE split_part(hire_date, ' ', 1) END AS hire_date,
     salary, alt_email, '' AS virtual_field_2, cost_center
   FROM r1

@@ -6,7 +6,9 @@ Working on lines keeps every file spread over many tasks: the per-file
 decisions (encoding, header) are small aggregates joined back, so a file
 holding a large share of all lines never lands in one task.
 
-Limits: a quoted field cannot hold a line break, since lines are split first.
+A quoted field may hold line breaks.  Whether a line begins inside one depends on all lines
+before it, so ``record_spans`` works that out in blocks: a line, like a whole block of lines,
+either keeps, sets or reverses "inside quotes", and such effects can be combined in any grouping.
 """
 
 from __future__ import annotations
@@ -14,10 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlink.session import stage
+
 _BOM_HEX = "EFBBBF"
-# A separator outside double quotes: an even number of quotes follows it.  The possessive
-# repeats run in a loop; plain ones recurse, and many quotes overflow the stack.
-_SPLIT_OUTSIDE_QUOTES = '{sep}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field that opens with a double quote, up to the separator after its closing quote; and one still
+# open at the end of the line.  Inner quotes are doubled; a quote inside a plain field is ordinary text.
+# The possessive repeats run in a loop; plain ones recurse, and many quotes overflow the stack.
+_OPEN = '"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = _OPEN + '"[^{sep}]*+'
+_FIELD = f"{_QUOTED}|[^{{sep}}]*+"
+_ENDS_OPEN = f'^(?:(?:{_QUOTED}|(?!")[^{{sep}}]*+){{sep}})*+{_OPEN}$'
+#: Lines whose effects are combined by one task.
+BLOCK_LINES = 50_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,17 +63,27 @@ def file_encodings(lines: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or((F.col("line_no") == 1) & has_bom(F.col("raw"))), F.lit(False)).alias("bom"))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, encodings: DataFrame | None = None) -> DataFrame:
     """Lines as text, each file decoded with its chosen encoding, a leading BOM dropped.
 
-    Adds ``text`` and ``encoding``.
+    Adds ``text`` and ``encoding``.  ``encodings`` holds the choice where it is known already.
     """
-    enc = file_encodings(lines).select("file_name", "encoding")
+    enc = (encodings if encodings is not None else file_encodings(lines)).select("file_name", "encoding")
     raw = F.when((F.col("line_no") == 1) & has_bom(F.col("raw")), F.expr("substr(raw, 4)")).otherwise(F.col("raw"))
     text = F.when(F.col("encoding") == "utf-8", F.decode(raw, "UTF-8")).otherwise(F.decode(raw, "ISO-8859-1"))
     return lines.join(enc, "file_name").withColumn("text", text)
 
 
+def read_contents(files: DataFrame) -> DataFrame:
+    """Decoded lines, as from ``decode_lines``, of files given whole as ``path, content`` (bytes)."""
+    valid = F.is_valid_utf8(F.col("content").cast("string"))
+    body = F.when(has_bom(F.col("content")), F.expr("substr(content, 4)")).otherwise(F.col("content"))
+    text = F.when(valid, F.decode(body, "UTF-8")).otherwise(F.decode(body, "ISO-8859-1"))
+    lines = files.select(F.col("path").alias("file_name"), F.when(valid, "utf-8").otherwise("iso-8859-1").alias("encoding"),
+                         F.posexplode(F.split(text, "\r?\n")).alias("line_no", "text"))
+    return lines.select("file_name", (F.col("line_no") + 1).cast("long").alias("line_no"), "text", "encoding")
+
+
 def encoding_report(lines: DataFrame) -> DataFrame:
     """Per file: encoding, bom and the number of characters above U+007F after decoding."""
     decoded = decode_lines(lines)
@@ -73,8 +93,67 @@ def encoding_report(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(text: Column, sep: str = ",") -> Column:
-    """Fields of a delimited line: split outside double quotes, kept exactly as written."""
-    return F.split(text, _SPLIT_OUTSIDE_QUOTES.format(sep=sep), -1)
+    """Fields of a delimited record: split outside quoted fields, kept exactly as written."""
+    return F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(f"{sep}({_FIELD.format(sep=sep)})"), F.lit(1))
+
+
+def _combined(rows: DataFrame, order: str, *parts: str) -> DataFrame:
+    """Add ``set`` and ``turns``: the joint effect of all rows of a part up to each one.
+
+    A row tells whether text after it is inside quotes (1) or not (0), if it was not before
+    (``from_out``) and if it was (``from_in``).  Equal answers set the state, crossed ones reverse it.
+    """
+    so_far = Window.partitionBy(*parts).orderBy(order)
+    turned = rows.withColumn("turns", F.sum(F.when(F.col("from_out") > F.col("from_in"), 1).otherwise(0)).over(so_far))
+    fixed = F.when(F.col("from_out") == F.col("from_in"), (F.col("from_out") + F.col("turns")) % 2)
+    return turned.withColumn("set", F.last(fixed, ignorenulls=True).over(so_far))
+
+
+def _inside(start: Column) -> Column:
+    """The state after a row of ``_combined`` when its part starts with the given one."""
+    return (F.coalesce(F.col("set"), start) + F.col("turns")) % 2
+
+
+def record_spans(decoded: DataFrame, skip: int, sep: str = ",", block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``file_name, first_line, last_line`` of each record that spans several lines.
+
+    Only lines after the header that hold a quote matter.  A quote that is never closed in its file opens
+    nothing: the lines after it stay records of their own.
+    """
+    rule = _ENDS_OPEN.format(sep=sep)
+    quoting = decoded.where((F.col("line_no") > skip + 1) & F.col("text").contains('"')).select(
+        "file_name", "line_no", F.floor(F.col("line_no") / block_lines).alias("block"), F.col("text").rlike(rule).cast("int").alias("from_out"),
+        F.concat(F.lit('"'), "text").rlike(rule).cast("int").alias("from_in"))
+    effects = stage(_combined(quoting.where("from_out >= from_in"), "line_no", "file_name", "block"), name="quotes")
+    ends = effects.groupBy("file_name", "block").agg(F.max_by(F.struct("set", "turns"), "line_no").alias("end")).select("file_name", "block", "end.*")
+    ends = ends.select("file_name", "block", _inside(F.lit(0)).alias("from_out"), _inside(F.lit(1)).alias("from_in"))
+    by_block = Window.partitionBy("file_name").orderBy("block")
+    starts = _combined(ends, "block", "file_name").withColumn("start", F.lag(_inside(F.lit(0)), 1, 0).over(by_block)).select("file_name", "block", "start")
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    states = effects.join(starts, ["file_name", "block"]).withColumn("after", _inside(F.col("start")))
+    changes = states.withColumn("before", F.coalesce(F.lag("after").over(in_block), "start")).where(F.col("before") != F.col("after"))
+    # Lines that open and close a field take turns, so a record begins at the change before the one that ends it.
+    changes = stage(changes.select("file_name", "block", "line_no", "after"), name="quote-changes")
+    last = changes.groupBy("file_name", "block").agg(F.max("line_no").alias("last"))
+    earlier = last.withColumn("earlier", F.lag("last").over(by_block)).drop("last")
+    first = F.coalesce(F.lag("line_no").over(in_block), "earlier")
+    return changes.join(earlier, ["file_name", "block"]).withColumn("first_line", first).where("after = 0").select(
+        "file_name", "first_line", F.col("line_no").alias("last_line"))
+
+
+def whole_records(decoded: DataFrame, skip: int, sep: str = ",", block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Decoded lines with those of one record joined by line feeds, under the number of its first line.
+
+    A record is held by one task; the lines of a file are not.
+    """
+    spans = stage(record_spans(decoded, skip, sep, block_lines), name="records")
+    if spans.isEmpty():
+        return decoded
+    members = spans.select("file_name", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+    lines = decoded.select("file_name", "line_no", "text", "encoding").join(members, ["file_name", "line_no"], "left")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    joined = lines.where("first_line is not null").groupBy("file_name", "first_line", "encoding").agg(F.array_join(in_order["text"], "\n").alias("text"))
+    return lines.where("first_line is null").drop("first_line").unionByName(joined.withColumnRenamed("first_line", "line_no"))
 
 
 def unquote(field: Column) -> Column:
@@ -124,19 +203,23 @@ def field_count_report(decoded: DataFrame, skip: int, sep: str = ",") -> DataFra
 
 def header_layout(decoded: DataFrame, skip: int, sep: str = ",") -> list[str]:
     """Output column names over all files, by the place where they come first in a header."""
-    placed = headers(decoded, skip, sep).select(F.posexplode(column_names(F.col("header"))).alias("place", "name"))
+    return layout_names(headers(decoded, skip, sep))
+
+
+def layout_names(found: DataFrame) -> list[str]:
+    placed = found.select(F.posexplode(column_names(F.col("header"))).alias("place", "name"))
     names = [r["name"] for r in placed.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
     return names
 
 
-def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
+def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",", found: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse data lines by their file's header into (rows, quarantined).
 
     Values are text exactly as unquoted; a short line is padded with blanks;
     a line with more fields than its header is quarantined with its file name,
-    line number and text.
+    line number and text.  ``found`` holds the headers where they are known already.
     """
-    hdr = headers(decoded, skip, sep).select("file_name", column_names(F.col("header")).alias("_names"))
+    hdr = (found if found is not None else headers(decoded, skip, sep)).select("file_name", column_names(F.col("header")).alias("_names"))
     lines = data_lines(decoded, skip, sep).join(hdr, "file_name")
     too_long = F.col("n_fields") > F.size("_names")
     values = [F.coalesce(F.get(F.col("fields"), F.array_position(F.col("_names"), F.lit(n)).cast("int") - 1),
@@ -146,6 +229,14 @@ def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",") ->
     return rows, quarantined
 
 
+def parse_records(decoded: DataFrame, skip: int, sep: str = ",") -> tuple[DataFrame, DataFrame, list[str]]:
+    """(rows, quarantined, column names) of decoded lines; records may span lines, headers are read once."""
+    records = whole_records(decoded, skip, sep)
+    found = stage(headers(decoded, skip, sep), name="headers")
+    names = layout_names(found)
+    return *csv_rows(records, skip, names, sep, found), names
+
+
 def snapshot_tag(name: Column) -> Column:
     """Last 8 characters of a file name without its final extension when all are digits, else blank."""
     base = F.regexp_replace(F.regexp_extract(name, r"([^/\\]*)$", 1), r"\.[^.]*$", "")

@@ -44,3 +44,20 @@ def test_dashed_dates_parse_with_and_without_time(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     found = [r["d"] for r in lenient_dates(df, {"v": "d"}).orderBy("i").collect()]
     assert found == [dt.date(2001, 2, 3), dt.date(1966, 5, 9), dt.date(2001, 2, 3), None, None]
+
+
+def test_both_separators_must_be_the_same(spark):
+    assert normalized(spark, ["2001/02-03", "2001-02/03 10:00"], "%Y/%m/%d") == ["2001/02-03", "2001-02/03"]
+
+
+def test_patterns_with_short_years_month_names_and_times(spark):
+    assert normalized(spark, ["07/03/11 14:05", "1/2/69 0:00", "31/12/68 23:59", "29/02/00 1:01", "29/02/01 1:01", "07/03/11", "07/03/11 24:00"],
+                      "%d/%m/%y %H:%M") == ["2011-03-07", "1969-02-01", "2068-12-31", "2000-02-29", "29/02/01", "07/03/11", "07/03/11"]
+    assert normalized(spark, ["7 march 2011", "31 May 1999", "2011/03/07", "7 mar 2011"], "%d %B %Y") == ["2011-03-07", "1999-05-31", "2011-03-07", "7"]
+    assert normalized(spark, ["mon, 07 mar 2011 02:03:04 pm", "100% 1"], "%a, %d %b %Y %I:%M:%S %p") == ["2011-03-07", "100%"]
+
+
+def test_a_pattern_gives_each_part_of_the_date_once():
+    for fmt in ("%d/%m", "%d/%m/%y %Y", "%d/%m/%b/%Y", "%d/%m/%Y %Q", "%d/%m/%Y %"):
+        with pytest.raises(DateFormatError):
+            candidate(fmt)

@@ -1,6 +1,7 @@
 """Raw export lines built here: encodings, preamble, quoting, short and long lines."""
 
 import os
+import random
 
 from ledgerlink.sources import export_files as X
 
@@ -70,3 +71,67 @@ def test_equal_file_names_in_two_folders_stay_apart(spark, scratch):
             f.write(f"{folder}\nsecond\n")
     got = sorted((r["file_name"], r["line_no"], bytes(r["raw"]).decode()) for r in X.read_lines(spark, scratch).collect())
     assert got == [("y=1/a.csv", 1, "y=1"), ("y=1/a.csv", 2, "second"), ("y=2/a.csv", 1, "y=2"), ("y=2/a.csv", 2, "second")]
+
+
+def plain_records(lines):
+    """Records of one file by reading it from front to back, as (first line, fields)."""
+    out, start, fields, field, quoted = [], 1, [], None, False
+    for at, line in enumerate(lines, 1):
+        if not quoted:
+            start, fields, field = at, [], None
+        i = 0
+        while i < len(line):
+            c = line[i]
+            if quoted:
+                if c == '"' and line[i + 1:i + 2] == '"':
+                    field, i = field + '"', i + 1
+                elif c == '"':
+                    quoted = False
+                else:
+                    field += c
+            elif c == ",":
+                fields, field = [*fields, field or ""], None
+            elif c == '"' and field is None:
+                field, quoted = "", True
+            else:
+                field = (field or "") + c
+            i += 1
+        if quoted:
+            field += "\n"
+        else:
+            out.append((start, [*fields, field or ""]))
+    return out
+
+
+def test_quoted_fields_may_hold_line_breaks(spark):
+    """Random quoting over many lines; the records don't depend on where the blocks of lines are cut."""
+    rng = random.Random(11)
+    parts = ["a", "b", ",", ",", '"', '""', ' "', '",', ',"', "é"]
+    files = {}
+    while len(files) < 12:
+        lines = ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(60)]
+        if plain_records([*lines, "end"])[-1][1] == ["end"]:  # files that end outside quotes
+            files[f"f{len(files)}.csv"] = lines
+    rows = [(name, i, line, "utf-8") for name, lines in files.items() for i, line in enumerate(["a,b", *lines], 1)]
+    decoded = spark.createDataFrame(rows, "file_name string, line_no long, text string, encoding string")
+    want = {(name, at + 1): len(fields) for name, lines in files.items() for at, fields in plain_records(lines)}
+    for block in (3, 7, 50_000):
+        found = X.whole_records(decoded, 0, block_lines=block).where("line_no > 1")
+        sized = found.select("file_name", "line_no", X.split_fields(found.text).alias("fields"))
+        assert {(r[0], r[1]): len(r[2]) for r in sized.collect()} == want
+
+
+def test_values_of_a_record_over_several_lines(spark):
+    # Made-up addresses; the last quote is never closed, so its lines stay records of their own.
+    lines = [b"Title with a \" quote", HEADER, b'1,"12 High Street', b"", b'Town, ""North""",a@x', b'2,5" pipe,b@x', b'3,"open', b"4,x,y", b"5,too,many,fields"]
+    rows, quarantined, names = X.parse_records(X.decode_lines(lines_df(spark, {"a.csv": lines})), 1)
+    assert names == ["id", "first_name", "mail_address"]
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [(3, "1", '12 High Street\n\nTown, "North"', "a@x"), (6, "2", '5" pipe', "b@x"),
+                                                            (7, "3", '"open', ""), (8, "4", "x", "y")]
+    assert [(r["line_no"], r["fields"]) for r in quarantined.collect()] == [(9, 4)]
+
+
+def test_contents_of_whole_files(spark):
+    files = spark.createDataFrame([("a", bytearray("﻿é;1\r\n\nx".encode())), ("b", bytearray(b"\xe9\n"))], "path string, content binary")
+    assert sorted(tuple(r) for r in X.read_contents(files).collect()) == [
+        ("a", 1, "é;1", "utf-8"), ("a", 2, "", "utf-8"), ("a", 3, "x", "utf-8"), ("b", 1, "é", "iso-8859-1"), ("b", 2, "", "iso-8859-1")]
