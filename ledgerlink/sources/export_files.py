@@ -172,9 +172,9 @@ def headers(decoded: DataFrame, skip: int, sep: str = ",") -> DataFrame:
     return decoded.where(F.col("line_no") == skip + 1).select("file_name", split_fields(F.col("text"), sep).alias("header"))
 
 
-def column_names(header: Column) -> Column:
-    """Output names: the header fields unquoted, stripped, lowercased, spaces as underscores."""
-    return F.transform(header, lambda h: F.regexp_replace(F.lower(F.trim(unquote(h))), " ", "_"))
+def column_names(header: Column, as_written: bool = False) -> Column:
+    """Output names: the header fields unquoted, stripped, lowercased, spaces as underscores; or just unquoted and stripped."""
+    return F.transform(header, lambda h: F.trim(unquote(h)) if as_written else F.regexp_replace(F.lower(F.trim(unquote(h))), " ", "_"))
 
 
 def data_lines(decoded: DataFrame, skip: int, sep: str = ",") -> DataFrame:
@@ -206,20 +206,22 @@ def header_layout(decoded: DataFrame, skip: int, sep: str = ",") -> list[str]:
     return layout_names(headers(decoded, skip, sep))
 
 
-def layout_names(found: DataFrame) -> list[str]:
-    placed = found.select(F.posexplode(column_names(F.col("header"))).alias("place", "name"))
+def layout_names(found: DataFrame, as_written: bool = False) -> list[str]:
+    placed = found.select(F.posexplode(column_names(F.col("header"), as_written)).alias("place", "name"))
     names = [r["name"] for r in placed.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
     return names
 
 
-def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",", found: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",", found: DataFrame | None = None,
+             as_written: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse data lines by their file's header into (rows, quarantined).
 
     Values are text exactly as unquoted; a short line is padded with blanks;
     a line with more fields than its header is quarantined with its file name,
     line number and text.  ``found`` holds the headers where they are known already.
     """
-    hdr = (found if found is not None else headers(decoded, skip, sep)).select("file_name", column_names(F.col("header")).alias("_names"))
+    hdr = (found if found is not None else headers(decoded, skip, sep)).select(
+        "file_name", column_names(F.col("header"), as_written).alias("_names"))
     lines = data_lines(decoded, skip, sep).join(hdr, "file_name")
     too_long = F.col("n_fields") > F.size("_names")
     values = [F.coalesce(F.get(F.col("fields"), F.array_position(F.col("_names"), F.lit(n)).cast("int") - 1),
@@ -229,12 +231,12 @@ def csv_rows(decoded: DataFrame, skip: int, names: list[str], sep: str = ",", fo
     return rows, quarantined
 
 
-def parse_records(decoded: DataFrame, skip: int, sep: str = ",") -> tuple[DataFrame, DataFrame, list[str]]:
+def parse_records(decoded: DataFrame, skip: int, sep: str = ",", as_written: bool = False) -> tuple[DataFrame, DataFrame, list[str]]:
     """(rows, quarantined, column names) of decoded lines; records may span lines, headers are read once."""
     records = whole_records(decoded, skip, sep)
     found = stage(headers(decoded, skip, sep), name="headers")
-    names = layout_names(found)
-    return *csv_rows(records, skip, names, sep, found), names
+    names = layout_names(found, as_written)
+    return *csv_rows(records, skip, names, sep, found, as_written), names
 
 
 def snapshot_tag(name: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.text import normalize_text
@@ -21,11 +21,11 @@ def recode_table_scan(rules: DataFrame, left_columns: Iterable[str], right_colum
     """Resolve raw recode lines into one rule per (side, field, src).
 
     ``rules`` has ``file_name, line_no, side, src, dest``.  The field is the
-    file stem (lowercased unless case-sensitive); rules for a field the side
+    file stem as a column name (lowercased unless case-sensitive); rules for a field the side
     does not have are dropped; when a src repeats within a side and field the
     later line wins (greatest ``line_no``, then greatest ``file_name``).
     """
-    field = stem(F.col("file_name"))
+    field = F.translate(stem(F.col("file_name")), ". ", "__")
     if not case_sensitive:
         field = F.lower(field)
     cleaned = rules.select(
@@ -45,19 +45,6 @@ def side_rules(scanned: DataFrame, side: str) -> DataFrame:
     return scanned.where(F.col("side") == side).select("field", "src", "dest")
 
 
-def read_recode_folder(spark: SparkSession, path: str, side: str, sep: str = ";") -> DataFrame:
-    """Read a folder of ``src;dest`` recode files into raw rule lines.
-
-    Spark's CSV reader drops a UTF-8 byte-order mark.  Line numbers follow
-    the order in which each (small) file is read; the header is line 1.
-    """
-    lines = (spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8")
-                  .csv(path)
-                  .select(F.col("_metadata.file_name").alias("file_name"),
-                          F.monotonically_increasing_id().alias("_pos"), "*"))
-    cols = [c for c in lines.columns if c not in ("file_name", "_pos")]
-    src, dest = cols[0], cols[1]
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return lines.select("file_name", (F.row_number().over(w) + 1).alias("line_no"), F.lit(side).alias("side"),
-                        F.col(f"`{src}`").alias("src"),
-                        F.col(f"`{dest}`").alias("dest"))
+def recode_lines(rows: DataFrame, side: str) -> DataFrame:
+    """Raw rule lines of ``src;dest`` files, parsed to ``file_name, line_no, src, dest``, for one side."""
+    return rows.select("file_name", "line_no", F.lit(side).alias("side"), "src", "dest")

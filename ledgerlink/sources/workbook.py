@@ -1,10 +1,9 @@
-"""Spreadsheet workbooks (.xlsx) read as text cells, decoded on the executors.
+"""Spreadsheet workbooks (.xlsx) read as rows of text, decoded on the executors.
 
-A workbook is a zip archive and cannot be split, so each file is decoded by
-one task (``binaryFile`` plus ``mapInPandas``); files are spread over the
-cluster.  Only the first sheet is read.  Every cell becomes text; cells with
-a date number format become ``yyyy/MM/dd``.  ``read_workbooks`` then turns
-cells into rows with a single ``groupBy().pivot()`` on the header names.
+A workbook is a zip archive and cannot be split, so each file is decoded by one task;
+files are spread over the cluster.  The first sheet is read once, row by row, and only the
+workbook's table of shared strings is held whole.  Every cell becomes text; cells with a
+date number format become ``yyyy/MM/dd``.
 """
 
 from __future__ import annotations
@@ -16,11 +15,15 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import count, groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlink.session import stage
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -28,7 +31,10 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 # Built-in number formats that display dates (ECMA-376 part 1, 18.8.30).
 _BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
-CELL_SCHEMA = "file_name string, row_no long, col_no int, value string"
+_MAIN = f"{{{_NS['m']}}}"
+#: Sheet rows passed on at once.
+BATCH_ROWS = 2000
+ROW_SCHEMA = "file_name string, row_no long, cells map<string, string>"
 
 
 def _col_number(ref: str) -> int:
@@ -50,11 +56,23 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _elements(z: zipfile.ZipFile, member: str, tag: str) -> Iterator[ET.Element]:
+    """The member's elements of a kind, one after another; those passed are dropped."""
+    with z.open(member) as f:
+        parent = None
+        for event, element in ET.iterparse(f, ("start", "end")):
+            if element.tag == _MAIN + tag:
+                if event == "end":
+                    yield element
+                    parent.clear()
+            elif event == "start" and element.tag in (_MAIN + "sheetData", _MAIN + "sst"):
+                parent = element
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return ["".join(t.text or "" for t in si.findall(f"{_MAIN}t") + si.findall(f"{_MAIN}r/{_MAIN}t")) for si in _elements(z, "xl/sharedStrings.xml", "si")]
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -83,61 +101,81 @@ def _serial_date(v: str) -> str:
     return day.strftime("%Y/%m/%d")
 
 
-def decode_workbook(name: str, content: bytes) -> list[tuple[str, int, int, str]]:
-    """Cells of the first sheet as (file, row, column, text)."""
+def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, int, int, str]]:
+    """Cells of the first sheet as (file, row, column, text), in order."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dates = _date_styles(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    out = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
-        for c in row.findall("m:c", _NS):
-            kind, style = c.get("t", "n"), int(c.get("s", "0"))
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            elif v is None or v.text is None:
-                text = ""
-            elif kind == "s":
-                text = strings[int(v.text)]
-            elif kind == "b":
-                text = "TRUE" if v.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                text = v.text
-            elif style in dates:
-                text = _serial_date(v.text)
-            else:
-                text = _number_text(v.text)
-            out.append((name, r, _col_number(c.get("r")), text))
-    return out
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for name, content in zip(pdf["path"], pdf["content"]):
-            cells = decode_workbook(name, bytes(content))
-            yield pd.DataFrame(cells, columns=["file_name", "row_no", "col_no", "value"])
-
+        r = 0
+        for row in _elements(z, _first_sheet_path(z), "row"):
+            r, column = int(row.get("r", r + 1)), 0
+            for c in row.findall("m:c", _NS):
+                kind, style = c.get("t", "n"), int(c.get("s", "0"))
+                column = _col_number(c.get("r")) if c.get("r") else column + 1
+                v = c.find("m:v", _NS)
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+                elif v is None or v.text is None:
+                    text = ""
+                elif kind == "s":
+                    text = strings[int(v.text)]
+                elif kind == "b":
+                    text = "TRUE" if v.text == "1" else "FALSE"
+                elif kind in ("str", "e"):
+                    text = v.text
+                elif style in dates:
+                    text = _serial_date(v.text)
+                else:
+                    text = _number_text(v.text)
+                yield name, r, column, text
+
+
+def _named_rows(name: str, content: bytes, header_row: int) -> Iterator[tuple[int, list[tuple[str, str]]]]:
+    """The header row and all after it, each with its cells by header name.
+
+    A name met again in the header becomes ``name.1``, ``name.2`` and so on; columns without a name are left out.
+    """
+    header: dict[int, str] = {}
+    for row, cells in groupby(decode_workbook(name, content), key=itemgetter(1)):
+        if row == header_row:
+            for _, _, column, text in cells:
+                again = next(k for k in count() if (f"{text}.{k}" if k else text) not in header.values())
+                if text:
+                    header[column] = f"{text}.{again}" if again else text
+            yield row, [(title, title) for title in header.values()]
+        elif row > header_row:
+            yield row, [(header[column], text) for _, _, column, text in cells if column in header]
+
+
+def workbook_rows(files: DataFrame, skip_rows: int = 0) -> DataFrame:
+    """``file_name, row_no, cells`` of workbooks given as ``path, content``: the header row, then the rows below it."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                path = batch.column("path")[i].as_py()
+                rows = _named_rows(path, batch.column("content")[i].as_py(), skip_rows + 1)
+                while some := list(islice(rows, BATCH_ROWS)):
+                    numbers, cells = zip(*some)
+                    yield pa.RecordBatch.from_arrays([pa.array([path] * len(some), pa.string()), pa.array(numbers, pa.int64()),
+                                                      pa.array(cells, pa.map_(pa.string(), pa.string()))], ["file_name", "row_no", "cells"])
+
+    return files.select("path", "content").mapInArrow(decode, ROW_SCHEMA)
+
+
+def workbook_table(files: DataFrame, skip_rows: int = 0) -> DataFrame:
+    """Rows of each workbook's first sheet after ``skip_rows`` rows and the header row, all cells as text.
 
-def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Every cell of the first sheet of each workbook under ``path``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    Columns: ``file_name``, ``row_no`` and one column per header name; a missing cell is blank.  Files
+    are decoded once: the rows are stored, and the names are then read from the stored headers.
+    """
+    rows = stage(workbook_rows(files, skip_rows), name="workbooks")
+    titles = rows.where(F.col("row_no") == skip_rows + 1).select(F.posexplode(F.map_keys("cells")).alias("place", "name"))
+    header = [r["name"] for r in titles.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
+    body = rows.where(F.col("row_no") > skip_rows + 1)
+    return body.select("file_name", "row_no", *[F.coalesce(F.col("cells")[h], F.lit("")).alias(h) for h in header])
 
 
 def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str = "*.xlsx") -> DataFrame:
-    """Rows of each workbook's first sheet after ``skip_rows`` rows and the header row, all cells as text.
-
-    Columns: ``file_name``, ``row_no`` and one column per header name (names
-    are collected once, a bounded read); a missing cell is blank.
-    """
-    cells = workbook_cells(spark, path, glob)
-    header_row = skip_rows + 1
-    names = (cells.where(F.col("row_no") == header_row)
-                  .select("file_name", "col_no", F.col("value").alias("name")))
-    order = names.groupBy("name").agg(F.min("col_no").alias("c")).orderBy("c").collect()
-    header = [r["name"] for r in order]
-    body = cells.where(F.col("row_no") > header_row).join(names, ["file_name", "col_no"])
-    wide = body.groupBy("file_name", "row_no").pivot("name", header).agg(F.first("value"))
-    return wide.select("file_name", "row_no", *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(h) for h in header])
+    """The rows of all workbooks under ``path``, see ``workbook_table``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    return workbook_table(files, skip_rows)

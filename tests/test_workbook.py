@@ -42,3 +42,27 @@ def test_read_workbooks_skips_rows_and_pads(spark, scratch):
     assert rows.columns == ["file_name", "row_no", "Name", "Born", "Id"]
     got = sorted((r["row_no"], r["Name"], r["Born"], r["Id"]) for r in rows.collect())
     assert got == [(3, "Ann", "2000/01/01", "7"), (4, "Bo", "", "1.5")]
+
+
+def changed(old: bytes, new: bytes) -> bytes:
+    """The workbook with one piece of its files replaced."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(tiny_xlsx())) as source, zipfile.ZipFile(buf, "w") as target:
+        for member in source.namelist():
+            target.writestr(member, source.read(member).replace(old, new))
+    return buf.getvalue()
+
+
+def test_repeated_header_names(spark, scratch):
+    with open(scratch + "/book.xlsx", "wb") as f:
+        f.write(changed(b"<t>Born</t>", b"<t>Name</t>"))
+    rows = read_workbooks(spark, scratch, skip_rows=1)
+    assert rows.columns == ["file_name", "row_no", "Name", "Name.1", "Id"]
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [(3, "Ann", "2000/01/01", "7"), (4, "Bo", "", "1.5")]
+
+
+def test_rows_come_before_the_sheet_is_read_whole():
+    """Rows are passed on while the rest of the sheet, broken here, is still packed."""
+    rows = b'<row r="9"><c r="A9"><v>1</v></c></row>' * 200_000
+    cells = decode_workbook("f.xlsx", changed(b"</sheetData>", rows + b"<broken"))
+    assert next(c for c in cells if c[1] == 9) == ("f.xlsx", 9, 1, "1")
