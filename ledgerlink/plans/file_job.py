@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.operators.prepare import q
-from ledgerlink.plans.reconcile import reconcile
+from ledgerlink.plans.reconcile import reconcile, write_run
 from ledgerlink.plans.staff import read_table, split_rules
+from ledgerlink.plans.staff_files import newest_tag
 from ledgerlink.session import new_run_dir
 from ledgerlink.sources import export_files as X
 from ledgerlink.sources.recode import recode_lines, recode_table_scan
-from ledgerlink.sources.sinks import write_tables
 from ledgerlink.sources.workbook import workbook_table
 from ledgerlink.spec import FieldPair, JobSpec, check_spec_dict, resolve_side, spec_from_dict
 
@@ -74,25 +74,24 @@ def read_rules(files: DataFrame, spec: JobSpec) -> tuple[DataFrame, DataFrame]:
     return split_rules(recode_table_scan(lines, *columns, spec.case_sensitive))
 
 
-def run_file_job(spark: SparkSession, job: dict, files: DataFrame, out_root: str):
-    """Validate a job, then read its files, reconcile them and write every table under ``out_root``.
+def run_file_job(spark: SparkSession, job: dict, files: DataFrame, out_root: str) -> str:
+    """Validate a job, then read its files, reconcile them and write every table.
 
     What needs no data is checked before any file is opened, and the mapping before the exports.
     Besides the report tables it writes both prepared sides and ``quarantine``: records with more
-    fields than their header.  Returns the run.
+    fields than their header.  All go to a new folder under ``out_root``, labelled with the newest
+    snapshot tag of each side's files, which then replaces the earlier run.  Returns the folder.
     """
     check_spec_dict(job)
     spec = spec_from_dict(job, read_mapping(files))
     left, quarantined = delimited_files(files.where("role = 'left'"), job["left"]["skip_rows"], job["left"]["separator"])
     right = workbook_table(files.where("role = 'right'"), job["right"]["skip_rows"])
     run = reconcile(in_input_order(left, "line_no"), in_input_order(right, "row_no"), spec, *read_rules(files, spec))
-    run = run.materialize(spark, out_root)
-    write_tables(spark, {**run.report_tables(spark), "quarantine": quarantined}, out_root)
-    return run
+    label = "-".join(newest_tag(files.where(F.col("role") == side).select(F.col("path").alias("file_name"))) for side in ("left", "right"))
+    return write_run(spark, run, out_root, label, {"quarantine": quarantined})[1]
 
 
 def reconcile_files(spark: SparkSession, folder: str) -> DataFrame:
     """The payroll exports against the people workbooks; returns the final match table as written."""
-    root = new_run_dir(spark, "payroll")
-    run_file_job(spark, PAYROLL_JOB, read_table(spark, folder, "staff_files"), root)
-    return spark.read.parquet(f"{root}/matches")
+    written = run_file_job(spark, PAYROLL_JOB, read_table(spark, folder, "staff_files"), new_run_dir(spark, "payroll"))
+    return spark.read.parquet(f"{written}/matches")

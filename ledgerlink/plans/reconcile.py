@@ -2,17 +2,15 @@
 
 ``reconcile`` prepares both sides, links them on the ordered pivots, builds
 the crosswalk and exposes every report table as a property.  Nothing runs
-until a table is written or collected.  ``persist()`` keeps the prepared
-sides and the crosswalk, which most tables reuse, for a run that writes all
-of them.
+until a table is written or collected.  ``materialize()`` stores what most
+tables reuse, and ``write_run`` writes all of them as one new version of a run folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,8 @@ from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, PreparedSide, prepare_side, q
 from ledgerlink.session import stage
+from ledgerlink.sources.sinks import write_tables
+from ledgerlink.sources.versions import new_folder, switch_to
 from ledgerlink.spec import JobSpec, compared_fields, resolve_mapping
 
 
@@ -44,7 +44,6 @@ class Reconciliation:
     left_recode: DataFrame | None = None
     right_recode: DataFrame | None = None
     staged: bool = True
-    _persisted: list = field(default_factory=list)
 
     # ----- mapping -------------------------------------------------------
     @cached_property
@@ -126,6 +125,10 @@ class Reconciliation:
     @property
     def pivot_matches(self) -> DataFrame:
         """Per pivot, its pairs side by side (ambiguity not removed)."""
+        return self.pivot_wide
+
+    @cached_property
+    def pivot_wide(self) -> DataFrame:
         return self._wide(self.multi_matches, ["matching_source", "key_value"])
 
     @property
@@ -162,7 +165,7 @@ class Reconciliation:
 
     @property
     def pivot_metrics(self) -> DataFrame:
-        wide = self._wide(self.multi_matches, ["matching_source", "key_value"])
+        wide = self.pivot_wide
         m = C.field_metrics(wide, self.fields, ("matching_source",), self.left_prefix, self.right_prefix)
         # A pivot that found no pair still has a row per field.
         rows = [(p.name, f.pos, f.field, f.right_field) for p in self.spec.pivots for f in self.fields]
@@ -323,7 +326,7 @@ class Reconciliation:
         }
 
     def materialize(self, spark, root: str) -> Reconciliation:
-        """Write the prepared sides and the crosswalk under ``root`` and continue from the written data.
+        """Write the prepared sides, the crosswalk and both wide pair tables under ``root`` and continue from there.
 
         Each side is written once as its distinct rows with their disposition
         (missing ID, duplicate ID or remaining), which cuts the lineage: later
@@ -351,21 +354,25 @@ class Reconciliation:
                 remaining=back.where(disp == "remaining").select(*cols))
         out = Reconciliation(self.spec, self.left_raw, self.right_raw, sides["left"], sides["right"],
                              self.left_recode, self.right_recode, False)
-        path = f"{root}/crosswalk_staged"
-        L.crosswalk(out.multi_matches).write.mode("overwrite").parquet(path)
-        out.__dict__["crosswalk"] = spark.read.parquet(path)
+        # Each of these feeds several tables.
+        for name, frame in (("multi_matches", lambda: out.multi_matches), ("crosswalk", lambda: L.crosswalk(out.multi_matches)),
+                            ("final_wide", lambda: out.final_wide), ("pivot_wide", lambda: out.pivot_wide)):
+            df = frame()
+            df.write.mode("overwrite").parquet(f"{root}/staged_{name}")
+            out.__dict__[name] = spark.read.schema(df.schema).parquet(f"{root}/staged_{name}")
         return out
 
-    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Reconciliation:
-        """Keep the prepared sides and the crosswalk across the actions of one run."""
-        for df in (self.left.remaining, self.right.remaining, self.crosswalk):
-            self._persisted.append(df.persist(level))
-        return self
 
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+def write_run(spark, run: Reconciliation, root: str, label: str = "run", more: dict[str, DataFrame] | None = None) -> tuple[Reconciliation, str]:
+    """Write every report table, and ``more``, into a new folder under ``root`` that then replaces the run before it as a whole.
+
+    The folder's name starts with ``label``.  Returns the run, continued from the written data, and the folder.
+    """
+    folder = new_folder(root, label)
+    run = run.materialize(spark, folder)
+    write_tables(spark, {**run.report_tables(spark), **(more or {})}, folder)
+    switch_to(spark, root, [folder])
+    return run, folder
 
 
 def write_set_aside(run: Reconciliation, root: str, sides: tuple[str, ...] = ("left", "right")) -> None:

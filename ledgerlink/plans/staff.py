@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlink.operators import compare as C
 from ledgerlink.operators import link as L
 from ledgerlink.operators.prepare import ID_ROWS, dealt_anew, lookup_conflicts as _lookup_conflicts, q
-from ledgerlink.plans.reconcile import Reconciliation, reconcile, write_set_aside
+from ledgerlink.plans.reconcile import Reconciliation, reconcile, write_run, write_set_aside
 from ledgerlink.sources.export_files import snapshot_tag as file_snapshot_tag
 from ledgerlink.sources.recode import recode_table_scan as _scan_rules, side_rules
 from ledgerlink.session import new_run_dir, stage
@@ -336,8 +336,9 @@ def ratio_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_staff(spark: SparkSession, folder: str) -> DataFrame:
-    """Per mapped field, how often the two systems agree over the final pairs."""
-    return staff_run(spark, folder).metrics
+    """Per mapped field, how often the two systems agree over the final pairs; all other report tables are written beside it."""
+    _, written = write_run(spark, staff_run(spark, folder), new_run_dir(spark, "reconcile"))
+    return spark.read.parquet(f"{written}/metrics")
 
 
 def simple_reconcile(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,17 +94,18 @@ def test_payroll_job_equals_a_plain_run(spark, small, scratch):
     left = {name: (place, [*values[:3], mail.get(values[3], ""), *values[4:]]) for name, (place, values) in left.items()}
     right = prepared(sheets(by_role["right"]), [b for _, b in FIELDS], "%d %B %Y", own("right"), "first day")
     want = {(f"{a}-{b}", label, *(v for pair in zip(left[a][1], right[b][1]) for v in pair)) for (a, b), label in linked(left, right).items()}
-    run = file_job.run_file_job(spark, file_job.PAYROLL_JOB, table, scratch)
-    matches = spark.read.parquet(scratch + "/matches")
+    written = file_job.run_file_job(spark, file_job.PAYROLL_JOB, table, scratch)
+    assert written.startswith(scratch + "/20260105-20260107-")
+    matches = spark.read.parquet(written + "/matches")
     names = [f"{p}_{n.replace(' ', '_').replace('.', '_')}" for pair in FIELDS for p, n in zip(("src", "dest"), pair)]
     assert matches.columns == ["id_key", "matching_source", *names]
     assert {tuple(r) for r in matches.collect()} == want and any("\n" in r[10] for r in want)
     # Records with too many fields are kept apart, and every report table is there.
-    long = spark.read.parquet(scratch + "/quarantine")
+    long = spark.read.parquet(written + "/quarantine")
     assert long.where(F.col("fields") <= 10).count() == 0 and long.count() == sum(
         len(row) > 10 for _, content in by_role["left"] for row in csv.reader(io.StringIO(content.decode("latin-1").split("\n", 1)[1], newline=""), delimiter=";"))
-    for name in [*run.report_tables(spark), "prepared_left", "prepared_right"]:
-        assert spark.read.parquet(f"{scratch}/{name}").columns
+    for name in ("metrics", "differences", "crosswalk", "ambiguous", "unmatched_left", "missing_ids_right", "recap", "prepared_left", "prepared_right"):
+        assert spark.read.parquet(f"{written}/{name}").columns
 
 
 def test_a_wrong_job_is_rejected_before_any_file_is_read(spark, scratch):
