@@ -1,10 +1,10 @@
 """Keep the ID crosswalk current while right-side rows arrive as a stream.
 
-Arriving rows are appended to a stored arrivals table, one folder per micro-
-batch id; each micro-batch then re-derives the right side's preparation and
-the crosswalk against the (static, already prepared) left side, and replaces
-the crosswalk table.  A later row that repeats an ID or a join key therefore
-changes earlier results, as it would in a batch run.
+Arriving rows are cleaned once and appended to a stored table of mapped rows, one folder
+per micro-batch id.  Each micro-batch then collapses and links all mapped rows against the
+(static, already prepared) left side, and a new version of the crosswalk table replaces the
+last one; readers always find a whole table.  A later row that repeats an ID or a join key
+therefore changes earlier results, as it would in a batch run.
 
 Exactly-once: the arrivals folder of a batch id is overwritten on replay and
 the crosswalk is a pure function of all arrivals, so a restart from the
@@ -20,13 +20,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlink.operators.prepare import PreparedSide, prepare_side, q
 from ledgerlink.plans.reconcile import Reconciliation
+from ledgerlink.sources.versions import read_stored, replace_stored
 from ledgerlink.spec import JobSpec
 
 
 def crosswalk_table(left: PreparedSide, right_raw: DataFrame, spec: JobSpec,
-                    right_recode: DataFrame | list | None) -> DataFrame:
-    """The crosswalk with ambiguity flags for the current right rows against a prepared left side."""
+                    right_recode: DataFrame | list | None, mapped: DataFrame | None = None) -> DataFrame:
+    """The crosswalk with ambiguity flags for the current right rows against a prepared left side.
+
+    ``mapped`` holds the cleaned rows where they are stored already.
+    """
     right = prepare_side(right_raw, spec, "right", right_recode)
+    if mapped is not None:
+        right = right.with_frames(mapped=mapped)
     run = Reconciliation(spec, left.remaining, right_raw, left, right, staged=False)
     flagged = run.crosswalk_flagged
     return flagged.select("left_id", "right_id", "id_key", "matching_source",
@@ -43,13 +49,12 @@ def start_crosswalk_stream(spark: SparkSession, arrivals: DataFrame, left: Prepa
     ``stage_left``).
     """
     arrived_root = f"{store}/arrived"
-    schema = arrivals.schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{arrived_root}/batch={batch_id}")
-        rows = (spark.read.parquet(arrived_root).where(F.col("batch") <= batch_id)
-                     .select(*[q(c) for c in schema.names]))
-        crosswalk_table(left, rows, spec, right_recode).write.mode("overwrite").parquet(f"{store}/crosswalk")
+        cleaned = prepare_side(batch, spec, "right", right_recode).mapped
+        cleaned.write.mode("overwrite").parquet(f"{arrived_root}/batch={batch_id}")
+        mapped = spark.read.parquet(arrived_root).where(F.col("batch") <= batch_id).select(*[q(c) for c in cleaned.columns])
+        replace_stored(crosswalk_table(left, batch, spec, right_recode, mapped), f"{store}/crosswalk")
 
     writer = arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -64,4 +69,4 @@ def stage_left(spark: SparkSession, left: PreparedSide, path: str) -> PreparedSi
 
 
 def read_crosswalk(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/crosswalk")
+    return read_stored(spark, f"{store}/crosswalk")

@@ -1,14 +1,14 @@
 """The payroll job on raw files against a plain version that reads and links them one by one."""
 
 import csv
-import datetime as dt
 import io
 import os
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import groupby
 
 import pytest
+from helpers import linked, prepared
 from pyspark.sql import functions as F
 
 from ledgerlink.plans import file_job
@@ -19,15 +19,6 @@ FIELDS = [("staff no", "employee id"), ("full name", "full name"), ("mail addres
           ("home address", "postal address"), ("start date", "first day"), ("contract", "contract type"), ("phone", "phone"), ("phone.2", "phone.2")]
 
 
-def plain_date(text, pattern):
-    for p in (pattern, "%Y/%m/%d"):
-        try:
-            return dt.datetime.strptime(text, p).strftime("%Y-%m-%d")
-        except ValueError:
-            pass
-    return text.split(" ")[0]
-
-
 def exported(files):
     for path, content in files:
         try:
@@ -52,32 +43,6 @@ def sheets(files):
                 yield (path, row), {header[c]: text for c, text in cells.items()}
 
 
-def prepared(rows, names, pattern, recode, dates):
-    first = {}
-    for place, row in rows:
-        row = {k.lower(): v.strip().lower() for k, v in row.items()}
-        row.setdefault("full name", " ".join(filter(None, (row.get("first name"), row.get("last name")))))
-        values = tuple(plain_date(row.get(n, ""), pattern) if n == dates and row.get(n) else row.get(n, "") for n in names)
-        first[values] = min(place, first.get(values, place))
-    kept = [(place, [recode.get((n, v), v) for n, v in zip(names, values)]) for values, place in first.items() if values[0]]
-    times = Counter(values[0] for _, values in kept)
-    return {values[0]: (place, values) for place, values in kept if times[values[0]] == 1}
-
-
-def linked(left, right):
-    found = {}
-    for i, label in ((0, "employee_id_match"), (2, "work_email_match")):
-        keys = [{}, {}]
-        for side, rows in enumerate((left, right)):
-            for name, (_, values) in sorted(rows.items(), key=lambda r: r[1][0]):
-                if values[i] not in ("", "nan"):
-                    keys[side].setdefault(values[i], name)
-        for key in keys[0].keys() & keys[1].keys():
-            found.setdefault((keys[0][key], keys[1][key]), label)
-    lefts, rights = Counter(a for a, _ in found), Counter(b for _, b in found)
-    return {(a, b): label for (a, b), label in found.items() if lefts[a] == rights[b] == 1}
-
-
 def test_payroll_job_equals_a_plain_run(spark, small, scratch):
     table = spark.read.parquet(os.path.join(small, "staff_files.parquet"))
     by_role = defaultdict(list)
@@ -89,11 +54,11 @@ def test_payroll_job_equals_a_plain_run(spark, small, scratch):
             for line in content.decode().splitlines()[1:]:
                 recode[side, re.search(r"([^/]*)\.csv$", path)[1], line.split(";")[0]] = line.split(";")[1]
     own = lambda side: {(n, v): d for (s, n, v), d in recode.items() if s == side}
-    left = prepared(exported(by_role["left"]), [a for a, _ in FIELDS], "%d/%m/%y %H:%M", own("left"), "start date")
+    left = prepared(exported(by_role["left"]), [a for a, _ in FIELDS], "%d/%m/%y %H:%M", own("left"), ("start date",))
     mail = {name: values[2] for name, (_, values) in left.items()}
     left = {name: (place, [*values[:3], mail.get(values[3], ""), *values[4:]]) for name, (place, values) in left.items()}
-    right = prepared(sheets(by_role["right"]), [b for _, b in FIELDS], "%d %B %Y", own("right"), "first day")
-    want = {(f"{a}-{b}", label, *(v for pair in zip(left[a][1], right[b][1]) for v in pair)) for (a, b), label in linked(left, right).items()}
+    right = prepared(sheets(by_role["right"]), [b for _, b in FIELDS], "%d %B %Y", own("right"), ("first day",))
+    want = {(f"{a}-{b}", label, *(v for pair in zip(left[a][1], right[b][1]) for v in pair)) for (a, b), label in linked(left, right, ((0, "employee_id_match"), (2, "work_email_match"))).items()}
     written = file_job.run_file_job(spark, file_job.PAYROLL_JOB, table, scratch)
     assert written.startswith(scratch + "/20260105-20260107-")
     matches = spark.read.parquet(written + "/matches")
