@@ -42,11 +42,33 @@ def test_overlap_join_equals_brute_force(spark):
 def test_pairs_from_other_groups_come_from_the_product(spark):
     """Without the neighbour passes the blocks of the product alone find every link."""
     sets = {1: range(0, 20), 2: range(1, 21), 3: range(3, 23), 4: range(100, 103)}
-    rows = spark.createDataFrame([(k, k, len(v), np.array(v, np.uint64).tobytes()) for k, v in sets.items()], "key long, component long, n long, hashes binary")
-    found = overlap_join.product_pairs(rows, 3, 75).collect()
+    rows = spark.createDataFrame([(k, k, len(v), len(v), np.array(v, np.uint64).tobytes()) for k, v in sets.items()],
+                                 "key long, component long, n long, met long, hashes binary")
+    found = overlap_join.product_links(rows, 3, 75).collect()
     assert {(r.u, r.v) for r in found} == {(1, 2), (2, 3)}
 
 
+def test_groups_that_share_passages_are_joined_exactly(spark, monkeypatch):
+    """Random groups over common passages: whatever the product finds joins just the groups that have a link."""
+    monkeypatch.setattr(overlap_join, "PART_ROWS", 5)
+    monkeypatch.setattr(overlap_join, "HELD_PAIRS", 50)
+    rng = np.random.default_rng(3)
+    passages = [np.arange(1000 * i, 1000 * i + 40) for i in range(4)]
+    sets, group = {}, {}
+    for k in range(160):
+        own = rng.integers(10_000, 99_000, rng.integers(0, 16))
+        sets[k] = np.unique(np.concatenate([passages[k % 4][rng.integers(0, 8):], own])).astype(np.uint64)
+        group[k] = k % 4 if k < 60 else k  # a few groups of many rows, and single ones
+    links = [(a, b) for a, b in combinations(sets, 2) if group[a] != group[b]
+             and 175 * len(np.intersect1d(sets[a], sets[b])) >= 75 * (len(sets[a]) + len(sets[b]))]
+    met = {a: sum(any(group[b] != group[a] and h in s for b, s in as_sets.items()) for h in as_sets[a].copy())
+           for as_sets in [{k: set(v.tolist()) for k, v in sets.items()}] for a in sets}
+    rows = spark.createDataFrame([(k, group[k], len(v), met[k], v.tobytes()) for k, v in sets.items()],
+                                 "key long, component long, n long, met long, hashes binary")
+    found = {tuple(sorted((r.u, r.v))) for r in overlap_join.product_links(rows, 3, 75).collect()}
+    assert found == set(links) and len(links) > 100
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((6, 16))
@@ -62,6 +84,27 @@ def test_near_vectors_equal_brute_force(spark):
     assert found == {**{i: (int(close[i].sum()), group[i], group[i] == i) for i in range(240)}, **{r[0]: (0, r[0], True) for r in odd}}
 
 
+def test_equal_vectors_count_each_other(spark):
+    a, b, c = [1.0, 0.0], [0.999, 0.01], [0.0, 1.0]
+    rows = [(i, a, 1) for i in range(10, 60)] + [(5, b, 1), (6, b, 1), (7, c, 1), (8, a, 2), (9, a, 2)]
+    found = {r.vec_id: tuple(r)[1:] for r in near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {i: (51, 5, i == 5) for i in (5, 6, *range(10, 60))} | {7: (0, 7, True), 8: (1, 8, True), 9: (1, 8, False)}
+
+
+def test_a_tight_label_beside_a_larger_loose_one_loses_no_links(spark):
+    rng = np.random.default_rng(6)
+    loose, x = rng.standard_normal((9000, 48)), rng.standard_normal((6000, 48))
+    x = np.sqrt(0.1) * x / np.linalg.norm(x, axis=1)[:, None]
+    x[:, 0] += np.sqrt(0.9)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.standard_normal((300, 48))
+    aside -= (aside * x[:300]).sum(axis=1)[:, None] * x[:300]
+    partners = 0.981 * x[:300] + np.sqrt(1 - 0.981 ** 2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(15300), "embedding": [*x, *partners, *loose], "label": np.repeat([1, 2], [6300, 9000])}))
+    group = {r.vec_id: r.component_id for r in near_vectors.link_vectors(table).collect()}
+    assert sum(group[6000 + i] == group[i] for i in range(300)) >= 297
+
+
 def test_near_vectors_with_a_common_direction(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((8000, 64))
