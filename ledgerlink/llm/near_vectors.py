@@ -4,10 +4,10 @@ The signs of a vector's products with random directions form a bit string.  Near
 vectors share most bits, so in the order of these strings they stand close.  One
 pass sorts all vectors by label and string and compares each with its neighbours;
 further passes use other directions.  Vectors that have much in common also share
-most bits, so how often partners meet is measured with planted ones, and there are
-as many passes as keep the share of missed pairs constant.  Pairs found are verified by their cosine and
-united across passes.  Within each group so formed, all pairs are then compared,
-so that the number of links of a vector is exact there.
+most bits, so how often partners meet is measured in every label with planted ones, and each
+label takes part in as many passes as keep its share of missed pairs constant.  Pairs found are
+verified by their cosine and united across passes.  Within each group so formed, all pairs are then
+compared, so that the number of links of a vector is exact there.  Equal vectors count as one on the way.
 """
 
 from __future__ import annotations
@@ -27,19 +27,14 @@ SIMILAR = 0.98
 NEIGHBOURS = 32
 #: Share of pairs at the threshold that all passes together may miss.
 MISSED = 0.001
-#: Planted partners, and passes tried with them.
-PLANTED = 4000
+#: Planted partners in each label, and passes tried with them.
+PLANTED = 1000
 TRIALS = 2
 #: Rows of a group compared at once.
 BLOCK_ROWS = 2048
 ROW = "key long, label string, vector array<double>"
 
 
-def passes_for(met: float, missed: float = MISSED) -> int:
-    """Passes after which a pair that meets in one pass with probability ``met`` has met with probability ``1 - missed``."""
-    return 2 if met >= 1 else max(2, math.ceil(math.log(missed) / math.log(1 - met)))
-
-
 def matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Vectors scaled to length one, short ones filled with zeros, and the number of components of each."""
     sizes = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -101,13 +96,11 @@ def neighbour_links(vectors: DataFrame, turn: int, similar: float, neighbours: i
     return ordered.mapInArrow(compare, "u long, v long")
 
 
-def share_met(vectors: DataFrame, similar: float, neighbours: int) -> float:
-    """How often one pass links a vector of the largest label with a partner just above the threshold, planted for the purpose."""
-    largest = vectors.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    if largest is None or largest["count"] <= neighbours:
-        return 1.0
-    own = vectors.where(F.col("label") == largest["label"])
+def passes_by_label(vectors: DataFrame, similar: float, neighbours: int) -> DataFrame:
+    """``label, passes``, from how often one pass links vectors with partners just above the threshold, planted for the purpose."""
+    sizes = stage(vectors.groupBy("label").agg(F.count(F.lit(1)).alias("size")), name="labels")
     number = F.xxhash64("key").bitwiseAND(F.lit((1 << 63) - 1))
+    own = vectors.join(sizes.where(F.col("size") > neighbours), "label").select(number.alias("key"), "label", "vector", "size")
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,33 +115,36 @@ def share_met(vectors: DataFrame, similar: float, neighbours: int) -> float:
                 yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array([p[:n] for p, n in zip(partners, sizes)], pa.list_(pa.float64()))],
                                                  ["key", "label", "vector"])
 
-    chosen = own.select(number.alias("key"), "label", "vector").where(F.pmod("key", F.lit(largest["count"])) < PLANTED)
+    chosen = own.where(F.pmod("key", F.col("size")) < PLANTED).drop("size")
     partners = stage(chosen.mapInArrow(plant, ROW), name="partners")  # their keys are not negative, all others are
-    both = own.select((-1 - number).alias("key"), "label", "vector").unionByName(partners)
+    both = stage(own.select((-1 - F.col("key")).alias("key"), "label", "vector").unionByName(partners), name="planted")
     met = None
     for turn in range(TRIALS):
         found = neighbour_links(both, turn, similar, neighbours).select(F.explode(F.array("u", "v")).alias("key")).where("key >= 0").distinct()
         met = found if met is None else met.unionByName(found)
-    tried = TRIALS * partners.count()
-    return max(met.count(), 1) / tried if tried else 1.0
+    times = partners.select("key", "label").join(met.groupBy("key").agg(F.count(F.lit(1)).alias("met")), "key", "left")
+    share = times.groupBy("label").agg((F.greatest(F.sum(F.coalesce("met", F.lit(0))), F.lit(1)) / (TRIALS * F.count(F.lit(1)))).alias("share"))
+    # After so many passes a pair has met with probability 1 - MISSED.
+    needed = F.when(F.col("share") < 1, F.ceil(F.lit(math.log(MISSED)) / F.log(1 - F.col("share")))).otherwise(2)
+    return sizes.join(share, "label", "left").select("label", F.greatest(needed, F.lit(2)).cast("int").alias("passes"))
 
 
 def count_links(vectors: DataFrame, groups: DataFrame, similar: float, rows: int = BLOCK_ROWS) -> DataFrame:
-    """``key, n_links`` within each group.  Large groups are cut into parts, and each pair of parts is a task's work."""
+    """``key, n_links`` within each group; a vector counts for all its ``copies``.  Large groups are cut into parts, and each pair of parts is a task's work."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     parts = F.ceil(F.col("size") / rows).cast("int")
     bundles = max(1, -(-groups.count() // rows))
     member = groups.join(sizes, "component").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    spread = vectors.join(member, "key").select("key", "component", "part", "parts", "vector", other.alias("other")).select(
-        "key", "component", "part", "vector", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+    spread = vectors.join(member, "key").select("key", "component", "part", "parts", "vector", "copies", other.alias("other")).select(
+        "key", "component", "part", "vector", "copies", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component")).alias("bundle"),
         (F.col("parts") > 1).alias("large"))
 
     def count(table: pa.Table) -> pa.Table:
         table = table.sort_by("component").combine_chunks()
         x, sizes = matrix(table.column("vector").combine_chunks() if table.column("vector").num_chunks != 1 else table.column("vector").chunk(0))
-        component, part, low, high = (table.column(c).to_numpy() for c in ("component", "part", "low", "high"))
+        component, part, low, high, copies = (table.column(c).to_numpy() for c in ("component", "part", "low", "high", "copies"))
         cuts = np.flatnonzero(np.r_[True, component[1:] != component[:-1], True])
         n = np.zeros(len(x), np.int64)
         for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
@@ -156,7 +152,7 @@ def count_links(vectors: DataFrame, groups: DataFrame, similar: float, rows: int
             if low[a] != high[a]:  # pairs inside one part belong to that part's own task
                 close &= part[a:b, None] != part[a:b]
             np.fill_diagonal(close, False)
-            n[a:b] = close.sum(axis=1)
+            n[a:b] = close @ copies[a:b]
         return pa.table({"key": table.column("key"), "n_links": n})
 
     return spread.groupBy("large", "bundle", "low", "high").applyInArrow(count, "key long, n_links long").groupBy("key").agg(
@@ -177,15 +173,23 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     source = df.select(F.col(key).cast("long").alias("key"), F.col(label).cast("string").alias("label"),
                        F.col(vector).cast("array<double>").alias("vector"))
     least = usable(source).groupBy("key").agg(F.min(F.struct("label", "vector")).alias("v")).select("key", "v.label", "v.vector")
-    vectors = stage(least, name="vectors")
+    every = stage(least, name="vectors")
+    folded = stage(every.groupBy("label", "vector").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")), name="distinct-vectors")
+    repeated = folded.where("copies > 1").select("label", "vector", F.col("key").alias("first"))
+    firsts = every.join(repeated.hint("rebalance"), ["label", "vector"], "left").select("key", F.coalesce("first", "key").alias("first"))
+    passes = passes_by_label(folded.drop("copies"), similar, neighbours)
+    vectors = stage(folded.join(passes, "label"), name="vectors")
     links = None
-    for turn in range(passes_for(share_met(vectors, similar, neighbours))):
-        found = neighbour_links(vectors, turn, similar, neighbours)
+    for turn in range(vectors.agg(F.coalesce(F.max("passes"), F.lit(1))).first()[0]):
+        found = neighbour_links(vectors.where(F.col("passes") > turn).select("key", "label", "vector"), turn, similar, neighbours)
         links = found if links is None else links.unionByName(found)
     groups = stage(connected_components(stage(links, name="links")), name="groups").withColumnRenamed("node", "key")
-    linked = groups.join(count_links(vectors, groups, similar), "key")
+    counted = groups.join(count_links(folded.drop("label"), groups, similar), "key")
+    linked = folded.select("key", "copies").join(counted, "key", "left").select(
+        F.col("key").alias("first"), "component", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = firsts.join(linked, "first").select("key", "n_links", F.coalesce("component", "first").alias("component"))
     own = F.coalesce("component", "key")
-    return source.select("key").join(linked, "key", "left").select(
+    return source.select("key").join(known, "key", "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), own.alias("component_id"), (own == F.col("key")).alias("kept"))
 
 
