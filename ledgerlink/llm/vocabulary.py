@@ -23,7 +23,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile("[^\\s\x1c-\x1f]*(?:[" + SEPARATORS + "][^\\s\x1c-\x1f]*)*")
 #: Chunks kept by a task, and characters of text worked on at a time.
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 700_000
 SLICE_CHARS = 2_000_000
 SLICE_ROWS = 1000
 
@@ -94,11 +94,18 @@ class ChunkIds:
     def __init__(self, split: WordSplit, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  kept: int = KEPT_CHUNKS):
         self.split, self.encode, self.kept = split, encode, kept
-        self._clear()
-
-    def _clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.flat, self.starts, self.lengths = (np.zeros(0, t) for t in (np.uint32, np.int64, np.int64))
+        self.flat, self.starts, self.lengths, self.uses = (np.zeros(0, t) for t in (np.uint32, np.int64, np.int64, np.int64))
+
+    def _forget(self, room: int) -> None:
+        """Keep the most used chunks, up to half the table and so that ``room`` more fit in."""
+        left = max(0, min(self.kept // 2, self.kept - room))
+        best = np.sort(np.argsort(-self.uses, kind="stable")[:left])
+        names = list(self.place)
+        self.place = {names[i]: k for k, i in enumerate(best.tolist())}
+        self.flat = gather(self.flat, self.starts[best], self.lengths[best])
+        self.lengths, self.uses = self.lengths[best], self.uses[best] // 2  # older uses count less
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _learn(self, new: list[str]) -> None:
         split = [self.split(c) for c in new]
@@ -116,6 +123,7 @@ class ChunkIds:
         lengths = before[ends] - before[ends - counts]
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
         self.flat = np.concatenate([self.flat, flat])
         self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
 
@@ -123,11 +131,13 @@ class ChunkIds:
         parts = [chunks(t) for t in texts]
         new = set().union(*parts).difference(self.place) if parts else set()
         if new and len(self.place) + len(new) > self.kept:
-            self._clear()
-            new = set().union(*parts)
+            self._forget(len(new))
+            new = set().union(*parts).difference(self.place)
         if new:
             self._learn(list(new))
         at = [np.fromiter(map(self.place.__getitem__, p), np.int64, len(p)) for p in parts]
+        if at:
+            self.uses += np.bincount(np.concatenate(at), minlength=len(self.uses))
         return [gather(self.flat, self.starts[a], self.lengths[a]) for a in at]
 
 
