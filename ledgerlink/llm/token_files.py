@@ -32,6 +32,7 @@ FIT = 90
 #: Ids after which a segment is closed; a longer document makes a longer segment.
 SEGMENT_IDS = 1 << 20
 END_OF_TEXT = 1
+SEGMENT = "part long, number long, before long, n_ids long, data binary"
 #: Stands for a null key in a segment.
 NO_KEY = -(1 << 63)
 
@@ -116,12 +117,12 @@ def write_token_files(df: DataFrame, path: str, key: str = "doc_id", text: str =
         ids_of, part, number = library_ids(tokens), TaskContext.get().partitionId(), 0
         keys: list[np.ndarray] = []
         held: list[np.ndarray] = []
-        size = 0
+        size = before = 0
 
         def close() -> pa.RecordBatch:
             lengths = np.fromiter(map(len, held), np.int64, len(held))
             data = pack_segment(np.concatenate(keys), lengths, np.concatenate(held))
-            return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "n_ids": [int(lengths.sum())], "data": [data]})
+            return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "before": [before], "n_ids": [int(lengths.sum())], "data": [data]})
 
         for batch, texts in text_slices(batches, "text"):
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -132,24 +133,22 @@ def write_token_files(df: DataFrame, path: str, key: str = "doc_id", text: str =
                 if size >= SEGMENT_IDS:
                     keys.append(doc_ids[lo:i + 1])
                     yield close()
+                    before += size
                     keys, held, size, lo, number = [], [], 0, i + 1, number + 1
             keys.append(doc_ids[lo:])
         if held:
             yield close()
 
-    ordered.mapInArrow(segments, "part long, number long, n_ids long, data binary").write.parquet(path)
+    ordered.mapInArrow(segments, SEGMENT).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` per document: its place in the whole stream of ids, and its ids as 32-bit integers."""
-    stored = spark.read.schema("part long, number long, n_ids long, data binary").parquet(path)
-    sizes = stored.select("part", "number", "n_ids")
-    # Files are few, segments in a file too: neither sum passes all segments through one task.
-    files = sizes.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
+    stored = spark.read.schema(SEGMENT).parquet(path)
+    # A segment knows the ids before it in its file.  What lies before the file takes one small row per file, so
+    # sending those to every task is cheap at any size, and the packed ids stay where they are.
+    files = stored.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("file_start"))
-    inside = sizes.select("part", "number", (F.sum("n_ids").over(
-        Window.partitionBy("part").orderBy("number")) - F.col("n_ids")).alias("segment_start"))
-    begins = inside.join(files, "part").select("part", "number", (F.col("file_start") + F.col("segment_start")).alias("start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +160,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(doc_ids), pa.array(begin + ends - lengths),
                      pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["doc_id", "start", "ids"])
 
-    return stored.join(begins, ["part", "number"]).select("start", "data").mapInArrow(
+    placed = stored.join(F.broadcast(files), "part").select((F.col("file_start") + F.col("before")).alias("start"), "data")
+    return placed.mapInArrow(
         documents, "doc_id long, start long, ids binary").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY)))
 
 
