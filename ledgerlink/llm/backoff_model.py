@@ -34,7 +34,7 @@ LISTED = 1 << 16
 TRUSTED = 5
 SLICE_TOKENS = 800_000
 #: Text whose words and pairs one block looks up, so that a task's work stays the same while the corpus grows.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 #: Stand for the start and the end of a text among word hashes.
 START = np.uint64(0x5354415254)
 END = np.uint64(0x454E44)
@@ -198,12 +198,13 @@ def backoff_weights(pairs: DataFrame, frequent: Frequent, factors: np.ndarray, b
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                words, before, counts = (np.frombuffer(row[c], t) for c, t in (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64)))
+            for i, number in enumerate(batch.column("block").to_pylist()):  # one block at a time, read in place
+                words, before, counts = (np.frombuffer(batch.column(c)[i].as_buffer(), t) for c, t in (
+                    ("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64)))
                 _, totals, sizes = second_words(words, counts, frequent)
                 parts = np.stack([counts, counts * factors[np.minimum(counts, TRUSTED + 1)], np.repeat(totals, sizes) + 0.5], axis=1)
                 (context,), sums = sum_by([before], parts)
-                yield cells(home(context, blocks), [context, None, sums], row["block"])
+                yield cells(home(context, blocks), [context, None, sums], number)
 
     def weigh(table: pa.Table) -> pa.Table:
         own_block = table.column("block")[0].as_py()
