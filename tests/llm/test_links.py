@@ -44,7 +44,7 @@ def test_pairs_from_other_groups_come_from_the_product(spark):
     sets = {1: range(0, 20), 2: range(1, 21), 3: range(3, 23), 4: range(100, 103)}
     rows = spark.createDataFrame([(k, k, len(v), len(v), np.array(v, np.uint64).tobytes()) for k, v in sets.items()],
                                  "key long, component long, n long, met long, hashes binary")
-    found = overlap_join.product_links(rows, 3, 75).collect()
+    found = overlap_join.product_links(rows, 75).collect()
     assert {(r.u, r.v) for r in found} == {(1, 2), (2, 3)}
 
 
@@ -52,6 +52,7 @@ def test_groups_that_share_passages_are_joined_exactly(spark, monkeypatch):
     """Random groups over common passages: whatever the product finds joins just the groups that have a link."""
     monkeypatch.setattr(overlap_join, "PART_ROWS", 5)
     monkeypatch.setattr(overlap_join, "HELD_PAIRS", 50)
+    monkeypatch.setattr(overlap_join, "BLOCK_ENTRIES", 1000)
     rng = np.random.default_rng(3)
     passages = [np.arange(1000 * i, 1000 * i + 40) for i in range(4)]
     sets, group = {}, {}
@@ -65,7 +66,7 @@ def test_groups_that_share_passages_are_joined_exactly(spark, monkeypatch):
            for as_sets in [{k: set(v.tolist()) for k, v in sets.items()}] for a in sets}
     rows = spark.createDataFrame([(k, group[k], len(v), met[k], v.tobytes()) for k, v in sets.items()],
                                  "key long, component long, n long, met long, hashes binary")
-    found = {tuple(sorted((r.u, r.v))) for r in overlap_join.product_links(rows, 3, 75).collect()}
+    found = {tuple(sorted((r.u, r.v))) for r in overlap_join.product_links(rows, 75).collect()}
     assert found == set(links) and len(links) > 100
 
 
