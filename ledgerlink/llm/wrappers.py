@@ -6,19 +6,25 @@ the other: what all have stays, what some lack becomes optional, and what comes
 once or many times becomes a repeated group.  The result is a regular expression
 without alternatives, the host's wrapper.  Its main part is the article, and a
 page's text slots that fall there are its main text.
+
+Many hosts mark no article.  There the texts of the pages are compared as well:
+a text that most pages hold is part of the wrapper (a menu, a notice), and only
+text that differs fills a slot.
 """
 
 from __future__ import annotations
 
 import html as markup
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlink.llm.vocabulary import text_slices
 from ledgerlink.session import stage
 
 TOKEN = re.compile(
@@ -38,7 +44,10 @@ MAIN = frozenset(["article", "main"])
 NEVER_ASIDE = MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Longest group of tokens that is looked for in repetition.
 LONGEST_GROUP = 12
-PARTS = 32
+#: Streams that one task aligns at a time, on average.
+MERGED = 64
+#: Fewest pages of a host that can make a text part of its wrapper; more than half of its pages must hold it too.
+LEAST_PAGES = 3
 
 
 def named_aside(tag: str, attributes: str) -> bool:
@@ -120,7 +129,7 @@ def fold(items: list[str]) -> list[str]:
             n = 1
             while len(group) == size and items[i + n * size:i + (n + 1) * size] == group:
                 n += 1
-            if n > 1 or size == 2 and group[0] in LEAVES and group[1:] in (["#"], ["~"]):
+            if n > 1 or size == 2 and group[0] in LEAVES and group[1:] and group[1][0] in "#~=":
                 out.append("(" + " ".join(group) + ")+")
                 i += n * size
             else:
@@ -188,9 +197,22 @@ def compile_wrapper(wrapper: str) -> re.Pattern[str]:
     return re.compile("".join(parts[:lo]) + "(?P<main>" + "".join(parts[lo:hi + 1]) + ")" + "".join(parts[hi + 1:]))
 
 
-def main_text(page: str, wrapper: re.Pattern[str] | None) -> str:
-    """Blocks of the article, joined by line breaks."""
-    tokens, texts = read_page(page)
+def name_texts(tokens: list[str], texts: list[str]) -> list[str]:
+    """Tokens of a page without an article, each text slot replaced by a name for its text, such as ``=5f3a``."""
+    names = iter("=" + blake2b(t.encode("utf-8", "replace"), digest_size=8).hexdigest() for t in texts)
+    return [next(names) if t == "#" else t for t in tokens]
+
+
+def open_slots(tokens: list[str], fixed: Container[str]) -> list[str]:
+    """Tokens in which only the texts named in ``fixed`` keep their names; all others are slots."""
+    return ["#" if t[0] == "=" and t not in fixed else t for t in tokens]
+
+
+def main_text(tokens: list[str], texts: list[str], wrapper: re.Pattern[str] | None, fixed: Container[str] = ()) -> str:
+    """Text slots of the article, joined by line breaks.  ``fixed`` names the texts that belong to the wrapper."""
+    named = [t for t in tokens if t[0] in "#="]
+    tokens = open_slots(tokens, fixed)
+    texts = [text for name, text in zip(named, texts) if name not in fixed]
     if not texts:
         return ""
     stream = "".join(t + " " for t in tokens)
@@ -205,43 +227,79 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` from ``host, html``.  Equal streams count once; those of a large host are aligned in parts first."""
+def read_pages(pages: DataFrame) -> DataFrame:
+    """``key, url, host, tokens, texts`` from ``key, url, host, html``; texts of pages without an article are named in the tokens."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, htmls in text_slices(batches, "html"):
+            streams, found = [], []
+            for page in htmls:
+                tokens, texts = read_page(page)
+                streams.append(" ".join(tokens if MAIN.intersection(tokens) else name_texts(tokens, texts)))
+                found.append(texts)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "url", "host")), pa.array(streams, pa.string()),
+                                              pa.array(found, pa.list_(pa.string()))], ["key", "url", "host", "tokens", "texts"])
+
+    kind = pages.schema["key"].dataType.simpleString()
+    return stage(pages.mapInArrow(read, f"key {kind}, url string, host string, tokens string, texts array<string>"), name="pages")
+
+
+def shared_texts(read: DataFrame) -> DataFrame:
+    """``host, fixed``: names of the texts that most pages of a host hold.  Equal pages count once.
+
+    As more than half of the pages must hold each, there are at most twice as many as texts on an average page.
+    """
+    named = F.array_distinct(F.filter(F.split("tokens", " "), lambda t: t.startswith("=")))
+    pages = read.where(F.col("tokens").contains("=")).select("host", named.alias("names")).distinct()
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    held = pages.select("host", F.explode("names").alias("name")).groupBy("host", "name").agg(F.count(F.lit(1)).alias("holders"))
+    return held.where(F.col("holders") >= LEAST_PAGES).join(sizes, "host").where(F.col("holders") * 2 > F.col("pages")).groupBy("host").agg(
+        F.collect_list("name").alias("fixed"))
+
+
+def infer_wrappers(read: DataFrame) -> DataFrame:
+    """``host, wrapper`` from pages that were read.  Equal streams count once; a host's streams are aligned in rounds of small groups."""
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {(h, "\t".join(fold(read_page(p or "")[0]))) for h, p in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
+            rows = {(host, "\t".join(fold(open_slots(tokens.split(" "), frozenset(fixed or ())))))
+                    for host, tokens, fixed in zip(*(batch.column(c).to_pylist() for c in ("host", "tokens", "fixed")))}
             hosts, found = (pa.array([r[k] for r in rows], pa.string()) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([hosts, found], ["host", "wrapper"])
 
     def merge(table: pa.Table) -> pa.Table:
         return pa.table({"host": table.column("host")[:1], "wrapper": [infer(table.column("wrapper").to_pylist())]})
 
-    each = pages.select("host", "html").mapInArrow(streams, "host string, wrapper string").where("wrapper != ''").distinct()
-    parts = each.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS))).groupBy("host", "part").applyInArrow(merge, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(merge, "host string, wrapper string")
+    forms = read.where("tokens != ''").select("host", "tokens").join(shared_texts(read), "host", "left")
+    found = stage(forms.select("host", "tokens", "fixed").mapInArrow(streams, "host string, wrapper string").distinct(), name="streams")
+    while True:
+        sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("forms"))
+        if (sizes.agg(F.max("forms")).first()[0] or 0) <= 1:
+            return found
+        part = F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("forms") / MERGED))
+        found = stage(found.join(sizes, "host").select("host", "wrapper", part.alias("part")).groupBy("host", "part").applyInArrow(
+            merge, "host string, wrapper string").distinct(), name="wrappers")
 
 
 def extract_text(df: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key, url, text`` for every row.
 
-    A null or empty page has an empty text.  Pages without a host in their address
+    A null or empty page has an empty text, and so has one that marks no article and holds
+    only text that most pages of its host share.  Pages without a host in their address
     share one wrapper.  Rows that repeat are kept; other columns are not read.
     """
-    pages = df.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host_of(F.col(url)).alias("host"))
-    wrappers = stage(infer_wrappers(pages), name="wrappers")
+    pages = read_pages(df.select(F.col(key).alias("key"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"), F.col(html).alias("html")))
     kind = pages.schema["key"].dataType.simpleString()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, re.Pattern[str] | None] = {None: None}
+        known: dict[str | None, tuple[re.Pattern[str] | None, frozenset[str]]] = {None: (None, frozenset())}
         for batch in batches:
             texts = []
-            for page, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
+            for tokens, own, wrapper in zip(*(batch.column(c).to_pylist() for c in ("tokens", "texts", "wrapper"))):
                 if wrapper not in known:
-                    known[wrapper] = compile_wrapper(wrapper)
-                texts.append(main_text(page or "", known[wrapper]))
+                    known[wrapper] = compile_wrapper(wrapper), frozenset(re.findall("=[0-9a-f]+", wrapper))
+                texts.append(main_text(tokens.split(" "), own, *known[wrapper]) if own else "")
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())], ["key", "url", "text"])
 
-    return pages.join(wrappers, "host", "left").select("key", "url", "html", "wrapper").mapInArrow(
+    return pages.join(infer_wrappers(pages), "host", "left").select("key", "url", "tokens", "texts", "wrapper").mapInArrow(
         extract, f"key {kind}, url string, text string").withColumnRenamed("key", key)
 
 
