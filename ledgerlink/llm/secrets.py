@@ -2,9 +2,9 @@
 
 Three kinds are always findings: values assigned to a password-like name, access
 keys, and long hexadecimal strings.  Tokens in the format of a known issuer are
-findings only while they look live: the corpus-wide count of distinct owners
-whose texts hold the same value tells a key of one owner from an example that
-many have copied.
+findings only while they look live: the corpus-wide counts of distinct owners and
+repositories whose texts hold the same value tell a key of one owner from an
+example that many have copied.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlink.operators.prepare import dealt_anew
 from ledgerlink.session import stage
 
 #: Kind, pattern, group that holds the value, and least length of that value; in the order used for equal starts.
@@ -23,8 +24,10 @@ BASE_KINDS = (
 #: Formats of tokens that issuers mark by a prefix.
 ISSUED = ("issued", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{16,}"
                     r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})", 0, 16)
-#: A value held by more owners than this is a copied example.
+#: A value held by more owners than this is a copied example,
 LIVE_OWNERS = 3
+#: and so is one in more repositories than this, such as a sample that comes with a project template.
+LIVE_REPOSITORIES = 20
 MASK = "[secret]"
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:bigint>"
 
@@ -71,14 +74,15 @@ def ownership(scanned: DataFrame) -> DataFrame:
 
 
 def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "lang", owner: str = "source",
-                 live_owners: int = LIVE_OWNERS) -> DataFrame:
+                 live_owners: int = LIVE_OWNERS, live_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
     """``key, base, added, n_live, n_copied`` per row: spans sorted by start, and how many distinct values look live or copied.
 
     A repository is counted within its owner.  A null text has no spans.  A null owner or repository counts as one of
     its own.  Of rows that repeat a key, each keeps its own base spans; added spans are those of all of them.
     """
     scanned = scan_texts(df, key, text, repository, owner)
-    owned = ownership(scanned).select("value", (F.col("owners") <= live_owners).alias("live"))
+    live = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
+    owned = dealt_anew(ownership(scanned).select("value", live.alias("live")))
     spans = scanned.where((F.size("base") > 0) | (F.size("issued") > 0)).select(
         "key", F.explode(F.concat("base", "issued")).alias("span"))
     judged = spans.select("key", "span", F.col("span.value").alias("value")).join(owned, "value").groupBy("key").agg(
