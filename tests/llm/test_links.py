@@ -120,13 +120,13 @@ def test_near_vectors_with_a_common_direction(spark):
     assert sum(group[8000 + i] == group[i] for i in range(400)) >= 398
 
 
-@pytest.mark.parametrize("nearest", [1, 7])
-def test_code_search_equals_brute_force(spark, nearest):
+@pytest.mark.parametrize("nearest, cell_codes", [(1, code_search.CELL_CODES), (7, 20)])
+def test_code_search_equals_brute_force(spark, nearest, cell_codes):
     rng = np.random.default_rng(4)
     codes = [int(c) for c in rng.integers(-(1 << 63), 1 << 63, 150)] + [12345] * 30
     table = spark.createDataFrame([*enumerate(codes), (1000, None)], "key long, code long")
     found = {}
-    for r in code_search.nearest_codes(table, table.where("key % 50 = 0"), nearest).collect():
+    for r in code_search.nearest_codes(table, table.where("key % 50 = 0"), nearest, cell_codes).collect():
         found.setdefault(r["query"], []).append((r["rank"], r["distance"], r["key"]))
     for query in range(0, 180, 50):
         near = sorted((((codes[query] ^ c) & ((1 << 64) - 1)).bit_count(), k) for k, c in enumerate(codes))[:nearest]
