@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.vocabulary import text_slices
+from ledgerlink.operators.prepare import dealt_anew
 from ledgerlink.session import stage
 
 TOKEN = re.compile(
@@ -268,7 +269,10 @@ def infer_wrappers(read: DataFrame) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         return pa.table({"host": table.column("host")[:1], "wrapper": [infer(table.column("wrapper").to_pylist())]})
 
-    forms = read.where("tokens != ''").select("host", "tokens").join(shared_texts(read), "host", "left")
+    forms, named = read.where("tokens != ''").select("host", "tokens"), F.col("tokens").contains("=")
+    # Only pages with named texts need to know which of these are shared; the others stay where they are.
+    compared = forms.where(named).join(dealt_anew(shared_texts(read)), "host", "left")
+    forms = forms.where(~named).withColumn("fixed", F.lit(None).cast("array<string>")).unionByName(compared)
     found = stage(forms.select("host", "tokens", "fixed").mapInArrow(streams, "host string, wrapper string").distinct(), name="streams")
     while True:
         sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("forms"))
