@@ -16,11 +16,12 @@ none of them fills a block; it does not change the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from ledgerlink.llm.shingles import mix, word_hashes
 from ledgerlink.llm.vocabulary import text_slices
 from ledgerlink.session import stage
 
-LISTED = 1 << 16
+LISTED = 1 << 18
 #: Counts above this are not discounted.
 TRUSTED = 5
 SLICE_TOKENS = 800_000
@@ -43,6 +44,8 @@ UNLISTED = -1
 EVERYWHERE = -1
 #: Stands for a null key inside arrays of integers.
 NO_KEY = -(1 << 63)
+#: Bytes of a pair's name that are sent.  A block holds some 300,000 pairs, so about one unseen pair in 10^9 is taken for a seen one.
+NAME_BYTES = 6
 CELL = "block long, words binary, contexts binary, values binary, slice long"
 
 
@@ -87,7 +90,26 @@ def words_before(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def pair_names(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(words + mix(before))
+    return mix(words + mix(before)) & np.uint64((1 << 8 * NAME_BYTES) - 1)
+
+
+def write_names(names: np.ndarray) -> np.ndarray:
+    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES]
+
+
+def read_names(data: bytes) -> np.ndarray:
+    full = np.zeros((len(data) // NAME_BYTES, 8), np.uint8)
+    full[:, :NAME_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, NAME_BYTES)
+    return full.view("<u8").ravel()
+
+
+def pack_rising(numbers: np.ndarray) -> bytes:
+    """Numbers that repeat or rise in small steps, in few bytes."""
+    return pa.compress(np.diff(numbers, prepend=numbers.dtype.type(0)).astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
+
+
+def read_rising(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(data, 4 * size, codec="zstd", asbytes=True), np.uint32), dtype=np.int64)
 
 
 def home(words: np.ndarray, blocks: int) -> np.ndarray:
@@ -99,12 +121,13 @@ def home_of_pairs(before: np.ndarray, words: np.ndarray, own: np.ndarray, blocks
     return home(words + np.where(own >= 0, before, np.uint64(0)), blocks)
 
 
-def cells(block: np.ndarray, columns: list[np.ndarray | None], number: int) -> pa.RecordBatch:
+def cells(block: np.ndarray, columns: list[np.ndarray | None], number: int, write_last: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
     """One row per block with its part of each column; a column that is None stays empty."""
     order = np.argsort(block, kind="stable")
     full, first = np.unique(block[order], return_index=True)
     cuts = np.append(first, len(order)).tolist()
-    parts = [pa.array([b"" if c is None else c[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns]
+    writers = [np.ndarray.tobytes] * (len(columns) - 1) + [write_last]
+    parts = [pa.array([b"" if c is None else write(c[order[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for c, write in zip(columns, writers)]
     return pa.RecordBatch.from_arrays([pa.array(full), *parts, pa.array(np.full(len(full), number))], ["block", "words", "contexts", "values", "slice"])
 
 
@@ -192,9 +215,10 @@ def good_turing(times: np.ndarray) -> np.ndarray:
 
 
 def backoff_weights(pairs: DataFrame, frequent: Frequent, factors: np.ndarray, blocks: int) -> DataFrame:
-    """Logarithm of each context's weight (what its pairs leave, over what their second words leave), and its training count.
+    """Logarithm of each context's weight (what its pairs leave, over what their second words leave), alone as ``shift`` and with that of its count as ``lift``.
 
-    Each block gets the contexts of its pairs and those at home there; frequent ones go to ``EVERYWHERE``.
+    Each block gets the contexts at home there, and from every other ``home`` only the lifts of the contexts of its pairs, in rising
+    order of the contexts, which it knows.  Frequent ones go to ``EVERYWHERE``.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,17 +236,18 @@ def backoff_weights(pairs: DataFrame, frequent: Frequent, factors: np.ndarray, b
         seen, taken, lower = sums.T
         shift = np.log10((1 - taken / (seen + 1)) / (1 - lower / frequent.smoothed_total))
         listed = (frequent.place(context) >= 0) | (context == START)
-        out = [(EVERYWHERE, np.flatnonzero(listed)), (own_block, np.flatnonzero(~listed))]
+        lift, empty = shift + np.log10(seen + 1), np.zeros(0)
+        out = [(block, context[at], shift[at], lift[at]) for block, at in ((EVERYWHERE, listed), (own_block, ~listed))]
         for block, words in zip(table.column("slice").to_pylist(), table.column("words").to_pylist()):
             if block != own_block:
                 at = np.searchsorted(context, np.frombuffer(words, np.uint64))
-                out.append((block, at[~listed[at]]))
-        out = [(block, at) for block, at in out if len(at)]
-        return pa.table({"block": pa.array([block for block, _ in out], pa.int64()), **{name: pa.array([c[at].tobytes() for _, at in out], pa.binary()) for name, c in (
-            ("context", context), ("shift", shift), ("seen", seen.astype(np.int64)))}})
+                out.append((block, empty, empty, lift[at[~listed[at]]]))
+        out = [row for row in out if len(row[3])]
+        return pa.table({"block": pa.array([row[0] for row in out], pa.int64()), "home": pa.array([own_block] * len(out), pa.int64()),
+                         **{name: pa.array([row[k].tobytes() for row in out], pa.binary()) for k, name in enumerate(("context", "shift", "lift"), 1)}})
 
     return stage(pairs.select("block", "words", "contexts", "counts").mapInArrow(add, CELL).groupBy("block").applyInArrow(
-        weigh, "block long, context binary, shift binary, seen binary"), name="weights")
+        weigh, "block long, home long, context binary, shift binary, lift binary"), name="weights")
 
 
 def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequent: Frequent, factors: np.ndarray, blocks: int) -> DataFrame:
@@ -230,9 +255,9 @@ def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequen
     common = np.log10(frequent.smoothed_total) if frequent.tokens else 0.0
 
     def read_weights(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        context, shift, seen = (join_column(table, c, t) for c, t in (("context", np.uint64), ("shift", np.float64), ("seen", np.int64)))
+        context, shift, lift = (join_column(table, c, t) for c, t in (("context", np.uint64), ("shift", np.float64), ("lift", np.float64)))
         order = np.argsort(context)
-        return context[order], shift[order], seen[order]
+        return context[order], shift[order], lift[order]
 
     def find(sought: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the values are among the known (sorted) ones, and where those are."""
@@ -262,9 +287,23 @@ def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequen
                 keys.astype(np.int64), np.r_[sizes, known].astype(np.int64), np.r_[base, score + start_shift])), pa.array([number])], ["block", "words", "contexts", "values", "slice"])
             rare = own < 0
             if rare.any():
-                yield cells(home(words[rare], blocks), [words[rare], None, text[rare]], number)
+                yield cells(home(words[rare], blocks), [words[rare], None, text[rare]], number, pack_rising)
             if frequent.tokens:
-                yield cells(home_of_pairs(before, words, own, blocks), [None, pair_names(before, words), text], number)
+                yield cells(home_of_pairs(before, words, own, blocks), [None, write_names(pair_names(before, words)), text], number, pack_rising)
+
+    def lifts(before: np.ndarray, stored: pa.Table, own_block: int, own_weights: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """The lift of each pair's context, from the three places where weights lie."""
+        contexts, place = np.unique(before, return_inverse=True)
+        lift = np.zeros(len(contexts))
+        for context, _, known in (everywhere, own_weights):
+            hit, at = find(contexts, context)
+            lift[hit] = known[at]
+        sent = np.flatnonzero((frequent.place(contexts) < 0) & (contexts != START))
+        homes = home(contexts[sent], blocks)
+        sent, homes = sent[homes != own_block], homes[homes != own_block]
+        others = stored.filter(pa.compute.not_equal(stored.column("home"), own_block)).sort_by("home")
+        lift[sent[np.argsort(homes, kind="stable")]] = join_column(others, "lift", np.float64)
+        return lift[place]
 
     def answer(table: pa.Table, stored: pa.Table) -> pa.Table:
         kinds = {"slice": pa.int64(), "keys": pa.binary(), "counts": pa.binary(), "sums": pa.binary(), "head": pa.bool_()}
@@ -277,21 +316,19 @@ def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequen
         distinct, totals, sizes = second_words(words, counts, frequent)
         rare = frequent.place(distinct) < 0
         word_base = np.log10(totals + 0.5)
-        shift, seen = np.zeros(len(words)), np.zeros(len(words), np.int64)
-        word_score, own_weights = word_base.copy(), read_weights(stored)
-        for context, s, n in (everywhere, own_weights):
-            hit, at = find(before, context)
-            shift[hit], seen[hit] = s[at], n[at]
+        own_block = table.column("block")[0].as_py()
+        word_score, own_weights = word_base.copy(), read_weights(stored.filter(pa.compute.equal(stored.column("home"), own_block)))
         hit, at = find(distinct, own_weights[0])
         word_score[hit] += own_weights[1][at]
         distinct, word_base, word_score = distinct[rare], word_base[rare], word_score[rare]
-        gain = np.log10(factors[np.minimum(counts, TRUSTED + 1)] * counts / (seen + 1.0)) - shift - np.repeat(np.log10(totals + 0.5), sizes) + common
+        lift = lifts(before, stored, own_block, own_weights)
+        gain = np.log10(factors[np.minimum(counts, TRUSTED + 1)] * counts) - lift - np.repeat(np.log10(totals + 0.5), sizes) + common
         names = pair_names(before, words)
         order = np.argsort(names)
         names, gain = names[order], gain[order]
         out = []
         for number, asked, asked_pairs, texts_ in zip(*(table.column(c).to_pylist() for c in ("slice", "words", "contexts", "values"))):
-            text = np.frombuffer(texts_, np.uint32)
+            text = read_rising(texts_, len(asked) // 8 or len(asked_pairs) // NAME_BYTES)
             first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
             base, score, known = np.zeros(len(text)), np.zeros(len(text)), np.zeros(len(text), np.int64)
             if asked:
@@ -299,10 +336,10 @@ def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequen
                 base[:] = score[:] = np.log10(0.5)
                 base[hit], score[hit], known[hit] = word_base[at], word_score[at], 1
             else:
-                hit, at = find(np.frombuffer(asked_pairs, np.uint64), names)
+                hit, at = find(read_names(asked_pairs), names)
                 score[hit] = gain[at]
             base, score, known = (np.add.reduceat(v, first) for v in (base, score, known))
-            out.append((number, text[first].astype(np.int64).tobytes(), known.tobytes(), np.r_[base, score].tobytes(), False))
+            out.append((number, pack_rising(text[first]), known.tobytes(), np.r_[base, score].tobytes(), False))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds.values())], names=list(kinds))
 
     def gather(table: pa.Table) -> pa.Table:
@@ -313,8 +350,9 @@ def score_slices(texts: DataFrame, pairs: DataFrame, weights: DataFrame, frequen
         base, score = np.frombuffer(head["sums"]).reshape(2, -1).copy()
         for r in rows:
             if not r["head"]:
-                ids = np.frombuffer(r["keys"], np.int64)
-                known[ids] += np.frombuffer(r["counts"], np.int64)
+                found = np.frombuffer(r["counts"], np.int64)
+                ids = read_rising(r["keys"], len(found))
+                known[ids] += found
                 more = np.frombuffer(r["sums"]).reshape(2, -1)
                 base[ids] += more[0]
                 score[ids] += more[1]
