@@ -105,7 +105,8 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.mapInArrow(sign, "signature long, word string, n long")
     one, other = (signed.select("signature", F.col("word").alias(w), F.col("n").alias(f"n_{w}")) for w in "ab")
     close = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    return one.join(other, (one["signature"] == other["signature"]) & close).select("a", "n_a", "b", "n_b").distinct()
+    # Each word has a dozen signatures, far more data than its file shows; a plan by file size would send them all to every task.
+    return one.join(other.hint("merge"), (one["signature"] == other["signature"]) & close).select("a", "n_a", "b", "n_b").distinct()
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:

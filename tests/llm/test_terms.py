@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 from ledgerlink.llm import lexical_search, licences, spelling
+from ledgerlink.session import stage
 
 TERM = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -42,6 +43,15 @@ def plain_variants(rows):
     return out
 
 
+def test_signatures_of_words_are_not_broadcast(spark, capsys):
+    """A stored word list is small, its signatures are not."""
+    words = stage(spark.createDataFrame([("letters", 9), ("letter", 50)], "word string, n long"))
+    pairs = spelling.near_words(words)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in pairs.collect()] == [("letter", 50, "letters", 9)]
+
+
 def test_spelling_variants_equal_brute_force(spark):
     rng = random.Random(5)
     bases = ["".join(rng.choices("abcdeéÀ", k=rng.randint(6, 9))) for _ in range(12)]
