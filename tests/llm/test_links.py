@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlink.llm import code_search, near_vectors, overlap_join
 
@@ -70,6 +71,16 @@ def test_groups_that_share_passages_are_joined_exactly(spark, monkeypatch):
     assert found == set(links) and len(links) > 100
 
 
+def test_blocks_do_not_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "BLOCK_ENTRIES", 100)
+    sent, low_cells = [], overlap_join.low_cells
+    monkeypatch.setattr(overlap_join, "low_cells", lambda *a: sent.append(low_cells(*a)) or sent[0])
+    words = np.random.default_rng(8).integers(0, 10**6, (300, 60))
+    overlap_join.link_documents(spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in enumerate(words.tolist())], "doc_id long, text string"))
+    entries = sent[0].groupBy("block").agg(F.sum(F.length("hashes") / 8).alias("n")).agg(F.max("n"), F.sum("n")).first()
+    assert entries[0] < 200 and entries[1] > 5000
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((6, 16))
