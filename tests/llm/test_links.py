@@ -81,6 +81,13 @@ def test_blocks_do_not_grow_with_the_texts(spark, monkeypatch):
     assert entries[0] < 200 and entries[1] > 5000
 
 
+def test_a_large_family_is_not_copied_for_each_of_its_pairs(spark):
+    rows = [(k, 0, 100, 9, b"") for k in range(100)] + [(k, k, 1, 9, b"") for k in range(100, 150)]
+    pairs = spark.createDataFrame([(0, k) for k in range(100, 150)], "u long, v long")
+    found = overlap_join.paired_rows(spark.createDataFrame(rows, "key long, family long, rows long, most long, hashes binary"), pairs)
+    assert found.count() == 150 and found.where("first").count() == 50
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((6, 16))
