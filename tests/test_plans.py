@@ -2,12 +2,15 @@
 
 import contextlib
 import io
+import os
 import re
+from collections import Counter
 
 import pytest
 
-from ledgerlink.plans import staff, staff_fields, staff_files
-from helpers import tiny_run
+from ledgerlink.plans import reconcile as reconciling, staff, staff_fields, staff_files
+from ledgerlink.session import stage
+from helpers import tiny_run, tiny_spec
 
 PLANNED = [staff.reconcile_staff, staff.crosswalk, staff.recap, staff.cell_differences, staff.side_by_side,
            staff.ambiguous_report, staff.pivot_profile, staff.record_disposition, staff.unmatched_records,
@@ -59,3 +62,24 @@ def test_pivot_without_pairs_still_reports_every_field(spark):
     found = run.pivot_metrics.collect()
     assert len(found) == len(run.spec.pivots) * len(run.fields)
     assert all((r["compared"], r["matched"], r["ratio"]) == (0, 0, None) for r in found)
+
+
+# Made up: an ID that repeats, an exact copy, a blank ID, a superior, an ambiguous pair and a pair found by the mail address alone.
+LEFT = [(1, "a", "a@x", "", "n1", "on", ""), (2, "b", "b@x", "a", "n2", "on", ""), (3, "b2", "b2@x", "b", "n3", "off", ""), (4, "d", "d@x", "a", "n4", "on", ""),
+        (5, "d", "e@x", "a", "n5", "off", ""), (6, "", "f@x", "", "n6", "on", ""), (7, "a", "a@x", "", "n1", "on", ""), (8, "g", "g@x", "b", "n8", "on", "")]
+RIGHT = [(1, "a", "a@x", "", "n1", "on"), (2, "b", "b2@x", "a@x", "n2", "on"), (3, "h", "g@x", "b@x", "other", "on"), (4, "d", "d@x", "", "n4", "on"), (5, "z", "z@x", "", "", "")]
+
+
+@pytest.fixture()
+def stored_columns(monkeypatch):
+    """Columns of every intermediate result that a run stores."""
+    seen = []
+    monkeypatch.setattr(reconciling, "stage", lambda df: seen.append(df.columns) or stage(df))
+    return seen
+
+
+def test_whole_rows_are_stored_once_for_each_side(spark, stored_columns):
+    run = tiny_run(spark, LEFT, RIGHT, staged=True)
+    found = {r["field"]: (r["compared"], r["matched"]) for r in run.metrics.collect()}
+    assert found == {"id": (2, 1), "mail": (2, 2), "boss": (2, 2), "note": (2, 1), "status": (2, 2)}
+    assert [sum(column in columns for columns in stored_columns) for column in ("note", "remark")] == [1, 1]
