@@ -83,3 +83,14 @@ def test_whole_rows_are_stored_once_for_each_side(spark, stored_columns):
     found = {r["field"]: (r["compared"], r["matched"]) for r in run.metrics.collect()}
     assert found == {"id": (2, 1), "mail": (2, 2), "boss": (2, 2), "note": (2, 1), "status": (2, 2)}
     assert [sum(column in columns for columns in stored_columns) for column in ("note", "remark")] == [1, 1]
+
+
+@pytest.mark.parametrize("priority", [None, (("status", "on"), ("state", "on"))], ids=["plain", "priority"])
+def test_stored_run_has_the_same_tables(spark, scratch, priority):
+    run = tiny_run(spark, LEFT, RIGHT, tiny_spec(priority), staged=True)
+    tables, before = run.materialize(spark, scratch).report_tables(spark), run.report_tables(spark)
+    for name in ("matches", "pivot_matches", "ambiguous", "unmatched_left", "unmatched_right", "missing_ids_left", "duplicate_ids_left"):
+        table, expected = tables[name], before[name]
+        assert table.columns == expected.columns
+        assert Counter(table.collect()) == Counter(expected.collect()), name
+    assert len([f for f in os.listdir(scratch) if {"src_note", "dest_remark"} <= set(spark.read.parquet(f"{scratch}/{f}").columns)]) == 1
