@@ -55,6 +55,7 @@ def master_records(spark: SparkSession, folder: str) -> DataFrame:
     Rows with a missing or repeated main ID are no part of it; they are written beside it.
     """
     run = staff_run(spark, folder)
+    run.left, run.right = run.left.stored(), run.right.stored()
     write_set_aside(run, new_run_dir(spark, "master_set_aside"))
     left, right = _paired(run, "left"), _paired(run, "right")
     both = (left.where(F.col("_partner").isNotNull()).select(F.struct("*").alias("l"), F.col("_partner").alias("_right"))
