@@ -70,7 +70,8 @@ def settle_ambiguous(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For each final pair, how far its line of superiors goes in both systems and where the two part."""
     run = staff_run(spark, folder)
-    kept, right = run.left.kept, run.right.remaining
+    kept = stage(run.left.kept.select("id", "supervisor_id"), name="legacy-superiors")
+    right = stage(run.right.rows.select("sheet_row", "employee_id", "email", "supervisor_email"), name="target-superiors")
     ids = kept.select(F.col("id").alias("up"))
     left = kept.select("id", F.col("supervisor_id").alias("up")).where("up not in ('', id)").join(dealt_anew(ids), "up", "left_semi")
     named = right.where("email <> ''").groupBy(F.col("email").alias("supervisor_email")).agg(F.min_by("employee_id", "sheet_row").alias("up"))
