@@ -36,10 +36,11 @@ def _by_pairs(rows: DataFrame) -> DataFrame:
 def restore_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy rows set aside for their ID, with the ID of the new-system row that agrees with them best."""
     run = staff_run(spark, folder)
+    run.left = run.left.stored()
     aside = run.left.missing.select("*", F.lit("missing_id").alias("reason")).unionByName(
         run.left.duplicates.select(*run.left.missing.columns, F.lit("duplicate_id").alias("reason")))
     left = stage(_evidence(aside, 0, F.col("row_pos"), F.col("id").alias("given_id"), F.col("reason")), name="set-aside")
-    right = _evidence(run.right.remaining, 1, F.col("employee_id")).select("employee_id", *[F.col(f"e{i}").alias(f"r{i}") for i in range(5)], *[f"e{i}" for i in range(5)])
+    right = _evidence(run.right.rows, 1, F.col("employee_id")).select("employee_id", *[F.col(f"e{i}").alias(f"r{i}") for i in range(5)], *[f"e{i}" for i in range(5)])
     equal = sum((F.coalesce(F.col(f"e{i}") == F.col(f"r{i}"), F.lit(False)).cast("int") for i in range(5)), F.lit(0))
     found = _by_pairs(left).join(_by_pairs(right).drop(*[f"e{i}" for i in range(5)]), "key").where(equal >= LEAST_EVIDENCE)
     found = found.select("row_pos", "employee_id", equal.alias("equal_fields")).distinct()
