@@ -55,8 +55,7 @@ def restore_ids(spark: SparkSession, folder: str) -> DataFrame:
 def settle_ambiguous(spark: SparkSession, folder: str) -> DataFrame:
     """Ambiguous links with the verdict on each.  The kept ones and the final pairs are written as one match table."""
     run = staff_run(spark, folder)
-    wide = C.pair_rows(run.ambiguous_pairs, run.left.remaining, run.right.remaining, run.fields, run.left.main_id, run.right.main_id,
-                       ["left_id", "right_id", "matching_source"], run.left_prefix, run.right_prefix)
+    wide = run.pair_values(run.ambiguous_pairs, ["left_id", "right_id", "matching_source"])
     sides = [[F.col(f"`{c}`") for c in C.side_names(f, run.left_prefix, run.right_prefix)] for f in run.fields]
     agreed = sum((((a == b) & (a != "")).cast("int") for a, b in sides), F.lit(0))
     scored = stage(wide.select("left_id", "right_id", "matching_source", agreed.alias("agreed")), name="ambiguous")
