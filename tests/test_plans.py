@@ -4,9 +4,13 @@ import contextlib
 import io
 import os
 import re
+import tempfile
+import time
 from collections import Counter
+from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlink.plans import reconcile as reconciling, staff, staff_fields, staff_files
 from ledgerlink.session import stage
@@ -94,3 +98,17 @@ def test_stored_run_has_the_same_tables(spark, scratch, priority):
         assert table.columns == expected.columns
         assert Counter(table.collect()) == Counter(expected.collect()), name
     assert len([f for f in os.listdir(scratch) if {"src_note", "dest_remark"} <= set(spark.read.parquet(f"{scratch}/{f}").columns)]) == 1
+
+
+def test_a_stored_result_leaves_no_shuffle_files(spark):
+    def files():
+        return set(glob(os.path.join(tempfile.gettempdir(), "blockmgr-*", "*", "shuffle_*.data")))
+
+    before = files()
+    rows = stage(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):  # they are removed in the background
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+    assert {tuple(r) for r in rows.collect()} == {(k, 143 if k < 6 else 142) for k in range(7)}
