@@ -1,10 +1,11 @@
 """Keep the ID crosswalk current while right-side rows arrive as a stream.
 
-Arriving rows are cleaned once and appended to a stored table of mapped rows, one folder
-per micro-batch id.  Each micro-batch then collapses and links all mapped rows against the
-(static, already prepared) left side, and a new version of the crosswalk table replaces the
-last one; readers always find a whole table.  A later row that repeats an ID or a join key
-therefore changes earlier results, as it would in a batch run.
+Arriving rows are cleaned once and appended to a stored table, one folder per micro-batch id.
+It keeps the columns that linking needs and a digest of the others, which tells exact copies.
+Each micro-batch then collapses and links all stored rows against the (static, already
+prepared) left side, and a new version of the crosswalk table replaces the last one; readers
+always find a whole table.  A later row that repeats an ID or a join key therefore changes
+earlier results, as it would in a batch run.
 
 Exactly-once: the arrivals folder of a batch id is overwritten on replay and
 the crosswalk is a pure function of all arrivals, so a restart from the
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlink.operators.prepare import PreparedSide, prepare_side, q
 from ledgerlink.plans.reconcile import Reconciliation
+from ledgerlink.session import PARQUET_OPTIONS
 from ledgerlink.sources.versions import read_stored, replace_stored
 from ledgerlink.spec import JobSpec
 
@@ -28,7 +30,7 @@ def crosswalk_table(left: PreparedSide, right_raw: DataFrame, spec: JobSpec,
                     right_recode: DataFrame | list | None, mapped: DataFrame | None = None) -> DataFrame:
     """The crosswalk with ambiguity flags for the current right rows against a prepared left side.
 
-    ``mapped`` holds the cleaned rows where they are stored already.
+    ``mapped`` holds the cleaned rows where they are stored already, see ``mapped_for_linking``.
     """
     right = prepare_side(right_raw, spec, "right", right_recode)
     if mapped is not None:
@@ -51,8 +53,8 @@ def start_crosswalk_stream(spark: SparkSession, arrivals: DataFrame, left: Prepa
     arrived_root = f"{store}/arrived"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = prepare_side(batch, spec, "right", right_recode).mapped
-        cleaned.write.mode("overwrite").parquet(f"{arrived_root}/batch={batch_id}")
+        cleaned = prepare_side(batch, spec, "right", right_recode).mapped_for_linking
+        cleaned.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{arrived_root}/batch={batch_id}")
         mapped = spark.read.parquet(arrived_root).where(F.col("batch") <= batch_id).select(*[q(c) for c in cleaned.columns])
         replace_stored(crosswalk_table(left, batch, spec, right_recode, mapped), f"{store}/crosswalk")
 

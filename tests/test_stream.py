@@ -29,3 +29,16 @@ def test_stream_matches_batch_after_every_restart(spark, scratch):
         assert got == want
     assert ("3", "9", "3-9", "email_match", False) in got
     assert not [r for r in got if r[1] == "2"]
+
+
+def test_arrivals_keep_what_linking_needs_and_tell_copies_from_changed_rows(spark, scratch):
+    """Made-up arrivals: ID 1 comes twice unchanged, ID 2 with another remark, which sets both its rows aside."""
+    run = tiny_run(spark, LEFT, [])
+    feed, store = os.path.join(scratch, "feed"), os.path.join(scratch, "store")
+    rows = [(10, "1", "a@x", "", "same", ""), (11, "1", "a@x", "", "same", ""), (12, "2", "b@x", "", "one", ""), (13, "2", "b@x", "", "two", "")]
+    spark.createDataFrame(rows, RIGHT_SCHEMA).write.parquet(os.path.join(feed, "chunk"))
+    arrivals = spark.readStream.schema(spark.read.parquet(feed + "/*").schema).parquet(feed + "/*")
+    start_crosswalk_stream(spark, arrivals, stage_left(spark, run.left, os.path.join(scratch, "left")), run.spec, None, store,
+                           os.path.join(scratch, "ckpt")).awaitTermination()
+    assert [tuple(r)[:2] for r in read_crosswalk(spark, store).collect()] == [("1", "1")]
+    assert set(spark.read.parquet(store + "/arrived").columns) == {"row", "emp", "email", "_digest", "batch"}
