@@ -89,6 +89,25 @@ def test_whole_rows_are_stored_once_for_each_side(spark, stored_columns):
     assert [sum(column in columns for columns in stored_columns) for column in ("note", "remark")] == [1, 1]
 
 
+def test_whole_rows_are_stored_without_a_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(reconciling, "stage", lambda df: plans.append((df.columns, plan_text(df))) or stage(df))
+    tiny_run(spark, LEFT, RIGHT, staged=True).compare_flags.collect()
+    whole = [plan for columns, plan in plans if {"note", "remark"} & set(columns)]
+    assert len(whole) == 2 and not any("Exchange" in plan for plan in whole)
+
+
+@pytest.mark.parametrize("places", [None, 1, "same"], ids=["own", "missing", "repeated"])
+def test_stored_rows_give_the_same_tables_whatever_their_positions(spark, places):
+    # An exact copy at the same position too, where positions repeat.
+    left = LEFT if places is None else [(None if places == 1 and row[0] == 2 else row[0], *row[1:]) for row in LEFT]
+    left = left + left[:3] if places == "same" else left
+    tables = [tiny_run(spark, left, RIGHT, staged=staged).report_tables(spark) for staged in (False, True)]
+    for name in ("matches", "metrics", "pivot_matches", "ambiguous", "unmatched_left", "missing_ids_left", "duplicate_ids_left", "recap"):
+        plain, stored = (Counter(t[name].collect()) for t in tables)
+        assert plain == stored, name
+
+
 @pytest.mark.parametrize("priority", [None, (("status", "on"), ("state", "on"))], ids=["plain", "priority"])
 def test_stored_run_has_the_same_tables(spark, scratch, priority):
     run = tiny_run(spark, LEFT, RIGHT, tiny_spec(priority), staged=True)
