@@ -97,6 +97,12 @@ def test_whole_rows_are_stored_without_a_shuffle(spark, monkeypatch):
     assert len(whole) == 2 and not any("Exchange" in plan for plan in whole)
 
 
+def test_values_of_a_pair_are_joined_once_for_all_pivots(spark):
+    run = tiny_run(spark, LEFT, RIGHT, staged=True)
+    joined = plan_text(run.pivot_matches).split("\n\n")[0]
+    assert joined.index("Generate") < joined.index("Join")
+
+
 @pytest.mark.parametrize("places", [None, 1, "same"], ids=["own", "missing", "repeated"])
 def test_stored_rows_give_the_same_tables_whatever_their_positions(spark, places):
     # An exact copy at the same position too, where positions repeat.
