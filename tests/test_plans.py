@@ -103,6 +103,14 @@ def test_values_of_a_pair_are_joined_once_for_all_pivots(spark):
     assert joined.index("Generate") < joined.index("Join")
 
 
+def test_snapshot_tags_are_joined_to_flags_only(spark, small, monkeypatch):
+    seen, count = [], staff.C.cell_metrics
+    monkeypatch.setattr(staff.C, "cell_metrics", lambda cells, *args: seen.append(cells.columns) or count(cells, *args))
+    staff.field_metrics_by_snapshot(spark, small)
+    assert len(seen) == 1 and {"left_row", "snapshot", "_e0"} <= set(seen[0])
+    assert not any(column.startswith(("src_", "dest_")) for column in seen[0])
+
+
 @pytest.mark.parametrize("places", [None, 1, "same"], ids=["own", "missing", "repeated"])
 def test_stored_rows_give_the_same_tables_whatever_their_positions(spark, places):
     # An exact copy at the same position too, where positions repeat.
